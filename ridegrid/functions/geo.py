@@ -76,7 +76,9 @@ def nearest_center(lat: Column, lon: Column, centers: Centers) -> Column:
     """Struct ``(d2, cid, clat, clon)`` of the nearest centre, or NULL.
 
     ``array_min`` orders structs field by field, so equal distances resolve to
-    the lower cid.
+    the lower cid.  Extract one field only per expression (see
+    ``nearest_center_id``): Catalyst inlines this expression once per
+    extracted field.
     """
     if len(centers) == 0:
         raise ValueError("a model needs at least one centre")
@@ -88,3 +90,23 @@ def nearest_center(lat: Column, lon: Column, centers: Centers) -> Column:
         for cid, clat, clon in centers.rows
     ]
     return F.when(usable_point(lat, lon), F.array_min(F.array(*candidates)))
+
+
+def nearest_center_id(lat: Column, lon: Column, centers: Centers) -> Column:
+    """Id of the nearest centre (ties to the lower id); NULL for NULL or NaN points."""
+    return nearest_center(lat, lon, centers).getField("cid")
+
+
+def center_coordinate(cid: Column, centers: Centers, axis: str) -> Column:
+    """``clat`` or ``clon`` of centre ``cid`` by lookup in the model (NULL if unknown)."""
+    index = 1 if axis == "clat" else 2
+    out = None
+    for row in centers.rows:
+        branch = (F.when if out is None else out.when)(cid == F.lit(row[0]), F.lit(row[index]))
+        out = branch
+    return out
+
+
+def nearest_distance2(lat: Column, lon: Column, centers: Centers) -> Column:
+    """Squared distance to the nearest centre, NULL for unusable points."""
+    return nearest_center(lat, lon, centers).getField("d2")

@@ -58,3 +58,17 @@ def to_pickup_time(value: Column) -> Column:
     """
     return F.when(value.rlike(PICKUP_TIME_PATTERN),
                   F.try_to_timestamp(value, F.lit(PICKUP_TIME_FORMAT)))
+
+
+def parse_once(df, parsed: dict[str, Column], keep: list[str]):
+    """Compute ``parsed`` columns once per row, next to the ``keep`` columns.
+
+    The values pass through a one-element ``explode``.  Catalyst pushes later
+    filters below projections by inlining their expressions, so a filter on a
+    parsed field would otherwise re-run the splitting and pattern matching
+    (and can overflow generated code); filters are not pushed below a
+    generator, so they read the parsed values instead.
+    """
+    record = F.struct(*[expr.alias(name) for name, expr in parsed.items()])
+    return (df.select(*keep, F.explode(F.array(record)).alias("_parsed"))
+            .select(*keep, *[F.col(f"_parsed.{name}").alias(name) for name in parsed]))

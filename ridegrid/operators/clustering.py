@@ -10,7 +10,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegrid.functions.geo import Centers, nearest_center
+from ridegrid.functions.geo import (Centers, usable_point, center_coordinate, nearest_center_id, nearest_distance2,
+                                    squared_distance)
 from ridegrid.operators.enrich import assign_with_center
 
 SPLIT_SEED = 5043
@@ -87,7 +88,7 @@ def cost_by_model(points: DataFrame, models: dict[str, Centers]) -> DataFrame:
     All models are scored in one pass over the points (one column each).
     """
     lat, lon = F.col("lat"), F.col("lon")
-    cols = [nearest_center(lat, lon, c).getField("d2").alias(f"_d{i}") for i, c in enumerate(models.values())]
+    cols = [nearest_distance2(lat, lon, c).alias(f"_d{i}") for i, c in enumerate(models.values())]
     sums = points.select(*cols).agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(f"_d{i}").alias(f"_s{i}") for i in range(len(models))])
     stack = ", ".join(f"'{mid}', _s{i}" for i, mid in enumerate(models))
@@ -97,13 +98,18 @@ def cost_by_model(points: DataFrame, models: dict[str, Centers]) -> DataFrame:
 
 def cluster_spread(points: DataFrame, centers: Centers) -> DataFrame:
     """Size, mean and largest distance (degrees) from the centre, per cluster."""
-    scored = assign_with_center(points, centers).withColumn("dist", F.sqrt("d2"))
-    return (scored.where(F.col("cid").isNotNull()).groupBy("cid")
+    usable = points.where(usable_point(F.col("lat"), F.col("lon")))
+    scored = assign_with_center(usable, centers).withColumn("dist", F.sqrt("d2"))
+    return (scored.groupBy("cid")
             .agg(F.count(F.lit(1)).alias("points"), F.avg("dist").alias("mean_dist"),
                  F.max("dist").alias("max_dist")))
 
 
 def center_drift(new: DataFrame, old: Centers) -> DataFrame:
     """Each new centre's nearest old centre and the distance between them."""
-    best = nearest_center(F.col("clat"), F.col("clon"), old)
-    return new.select("cid", best.getField("cid").alias("old_cid"), F.sqrt(best.getField("d2")).alias("shift"))
+    old_cid = nearest_center_id(F.col("clat"), F.col("clon"), old)
+    matched = new.select("cid", "clat", "clon", old_cid.alias("old_cid"))
+    olat = center_coordinate(F.col("old_cid"), old, "clat")
+    olon = center_coordinate(F.col("old_cid"), old, "clon")
+    return matched.select("cid", "old_cid",
+                          F.sqrt(squared_distance(F.col("clat"), F.col("clon"), olat, olon)).alias("shift"))

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegrid.functions.geo import MAX_CENTERS, Centers, nearest_center
+from ridegrid.functions.geo import (MAX_CENTERS, Centers, center_coordinate, nearest_center_id, squared_distance,
+                                    usable_point)
 from ridegrid.functions.keys import row_key
 from ridegrid.schemas import ENRICHED_COLUMNS
 
@@ -17,19 +18,24 @@ from ridegrid.schemas import ENRICHED_COLUMNS
 def assign_nearest(df: DataFrame, centers: Centers, lat: str = "lat", lon: str = "lon",
                    out: str = "cid") -> DataFrame:
     """Add the id of the nearest centre (NULL for NULL or NaN coordinates)."""
-    best = nearest_center(F.col(lat), F.col(lon), centers)
-    return df.withColumn(out, best.getField("cid"))
+    return df.withColumn(out, nearest_center_id(F.col(lat), F.col(lon), centers))
+
+
+def with_center_coordinates(df: DataFrame, centers: Centers, cid: str = "cid") -> DataFrame:
+    """Add ``clat``/``clon`` of each row's centre by lookup in the model's k centres.
+
+    This is the join with the cluster dimension table written as an
+    expression: the table has k rows, so a CASE on the id replaces a broadcast
+    join and costs nothing per micro-batch.
+    """
+    return (df.withColumn("clat", center_coordinate(F.col(cid), centers, "clat"))
+            .withColumn("clon", center_coordinate(F.col(cid), centers, "clon")))
 
 
 def assign_with_center(df: DataFrame, centers: Centers, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Add ``cid``, ``clat``, ``clon`` and the squared distance ``d2`` of the nearest centre."""
-    best = nearest_center(F.col(lat), F.col(lon), centers)
-    return (df.withColumn("_best", best)
-            .withColumn("cid", F.col("_best.cid"))
-            .withColumn("clat", F.col("_best.clat"))
-            .withColumn("clon", F.col("_best.clon"))
-            .withColumn("d2", F.col("_best.d2"))
-            .drop("_best"))
+    scored = with_center_coordinates(assign_nearest(df, centers, lat, lon), centers)
+    return scored.withColumn("d2", squared_distance(F.col(lat), F.col(lon), F.col("clat"), F.col("clon")))
 
 
 def attach_centers(df: DataFrame, centers: DataFrame, size_bound: int = MAX_CENTERS) -> DataFrame:
@@ -55,7 +61,7 @@ def enrich(messages: DataFrame, centers: Centers, keep: list[str] | None = None)
     ``keep`` names extra input columns to carry along (e.g. partition, offset).
     """
     keep = keep or []
-    assigned = assign_nearest(messages, centers)
-    joined = attach_centers(assigned, centers.to_frame(messages.sparkSession), len(centers))
-    keyed = with_row_key(joined)
+    usable = messages.where(usable_point(F.col("lat"), F.col("lon")))
+    assigned = assign_nearest(usable, centers)
+    keyed = with_row_key(with_center_coordinates(assigned, centers))
     return keyed.select(*keep, *ENRICHED_COLUMNS)

@@ -165,7 +165,9 @@ def crosstab_cluster_by_base(spark, data_dir):
     if len(bases) > 10000:
         raise ValueError("too many distinct bases for a chart table")
     grouped = d.where(F.col("base").isNotNull()).groupBy("cid").pivot("base", bases).agg(F.count(F.lit(1)))
-    return grouped.select("cid", *[F.coalesce(F.col(f"`{b}`"), F.lit(0)).cast("long").alias(b) for b in bases])
+    positional = grouped.toDF("cid", *[f"_v{i}" for i in range(len(bases))])
+    return positional.select("cid", *[F.coalesce(F.col(f"_v{i}"), F.lit(0)).cast("long").alias(b)
+                                      for i, b in enumerate(bases)])
 
 
 def top_pickup_spots(spark, data_dir):
@@ -263,3 +265,6 @@ def trip_table_reports(spark, data_dir):
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+KEY_VALUE_FROM_TABLE_SQL = "SELECT _id, base AS key, CAST(lat AS VARCHAR) AS value FROM trip_docs"

@@ -43,8 +43,8 @@ def centers_of(spark: SparkSession, data_dir: str, model_id: str) -> Centers:
 def scored(spark: SparkSession, data_dir: str, model_id: str = SCORING_MODEL) -> DataFrame:
     """History rows with the nearest centre of ``model_id``; no centre, no row."""
     centers = centers_of(spark, data_dir, model_id)
-    out = assign_with_center(history(spark, data_dir), centers)
-    return out.where(F.col("cid").isNotNull()).select(*HISTORY_COLUMNS, "cid", "clat", "clon")
+    out = assign_with_center(history_points(history(spark, data_dir)), centers)
+    return out.select(*HISTORY_COLUMNS, "cid", "clat", "clon")
 
 
 # DuckDB: typed history rows, one per (file_name, line_no).

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.functions.parsing import field, is_coordinate, split_fields, to_coordinate, to_pickup_time
+from ridegrid.functions.parsing import (field, is_coordinate, parse_once, split_fields, to_coordinate,
+                                        to_pickup_time)
 from ridegrid.schemas import ENVELOPE
 
 RECORD_KEYS = ["topic", "partition", "offset"]
@@ -35,17 +36,19 @@ def decode_reason(fields: Column) -> Column:
 
 def with_decoded(envelopes: DataFrame) -> DataFrame:
     """Add ``text``, ``reason`` and the five typed message fields to each record."""
-    fields = split_fields(F.col("text"))
-    return (envelopes
-            .withColumn("text", message_text(F.col("value")))
-            .withColumn("_fields", fields)
-            .withColumn("reason", decode_reason(F.col("_fields")))
-            .withColumn("dt", to_pickup_time(field(F.col("_fields"), 0)))
-            .withColumn("lat", to_coordinate(field(F.col("_fields"), 1)))
-            .withColumn("lon", to_coordinate(field(F.col("_fields"), 2)))
-            .withColumn("base", field(F.col("_fields"), 3))
-            .withColumn("rdt", field(F.col("_fields"), 4))
-            .drop("_fields"))
+    keep = [c for c in envelopes.columns]
+    split = envelopes.withColumn("_fields", split_fields(message_text(F.col("value"))))
+    fields = F.col("_fields")
+    parsed = {
+        "text": message_text(F.col("value")),
+        "reason": decode_reason(fields),
+        "dt": to_pickup_time(field(fields, 0)),
+        "lat": to_coordinate(field(fields, 1)),
+        "lon": to_coordinate(field(fields, 2)),
+        "base": field(fields, 3),
+        "rdt": field(fields, 4),
+    }
+    return parse_once(split, parsed, keep)
 
 
 def decode_messages(envelopes: DataFrame, on_error: str = "drop") -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.functions.parsing import (field, is_coordinate, split_fields, strip_cr, to_coordinate,
+from ridegrid.functions.parsing import (field, parse_once, split_fields, strip_cr, to_coordinate,
                                         to_pickup_time, unquote)
 from ridegrid.schemas import TRIP
 
@@ -40,13 +40,14 @@ def data_lines(lines: DataFrame) -> DataFrame:
 def _typed(lines: DataFrame) -> DataFrame:
     fields = F.col("fields")
     base = field(fields, 3)
-    return lines.select(
-        "file_name", "line_no", "text", "fields",
-        to_pickup_time(field(fields, 0)).alias("dt"),
-        to_coordinate(field(fields, 1)).alias("lat"),
-        to_coordinate(field(fields, 2)).alias("lon"),
-        F.when(base != "", base).alias("base"),
-    )
+    parsed = {
+        "dt": to_pickup_time(field(fields, 0)),
+        "lat": to_coordinate(field(fields, 1)),
+        "lon": to_coordinate(field(fields, 2)),
+        "base": F.when(base != "", base),
+        "nfields": F.size(fields),
+    }
+    return parse_once(lines, parsed, ["file_name", "line_no", "text"])
 
 
 def read_trip_lines(lines: DataFrame) -> DataFrame:
@@ -61,9 +62,9 @@ def read_trip_lines(lines: DataFrame) -> DataFrame:
             .dropDuplicates(["file_name", "line_no"]))
 
 
-def reject_reason(fields, dt, lat, lon, base):
+def reject_reason(nfields, dt, lat, lon, base):
     """First failing check of a data line, or NULL when the line is good."""
-    return (F.when(F.size(fields) < 4, F.lit("fields"))
+    return (F.when(nfields < 4, F.lit("fields"))
             .when(dt.isNull(), F.lit("dt"))
             .when(lat.isNull() | F.isnan(lat), F.lit("lat"))
             .when(lon.isNull() | F.isnan(lon), F.lit("lon"))
@@ -77,7 +78,7 @@ def trip_line_rejects(lines: DataFrame) -> DataFrame:
     latitude (NaN included), a bad longitude, an empty base.
     """
     typed = _typed(data_lines(lines))
-    reason = reject_reason(F.col("fields"), F.col("dt"), F.col("lat"), F.col("lon"), F.col("base"))
+    reason = reject_reason(F.col("nfields"), F.col("dt"), F.col("lat"), F.col("lon"), F.col("base"))
     return (typed
             .select("file_name", "line_no", F.col("text").alias("line"), reason.alias("reason"))
             .where(F.col("reason").isNotNull())
