@@ -64,9 +64,8 @@ def decode_messages(envelopes: DataFrame, on_error: str = "drop") -> DataFrame:
     if on_error == "flag":
         return decoded.select(*columns, "reason")
     if on_error == "fail":
-        checked = F.when(F.col("reason").isNotNull(),
-                         F.raise_error(F.concat(F.lit("undecodable message: "), F.col("text"))))
-        return decoded.select(*columns, checked.alias("_check")).drop("_check")
+        failure = F.raise_error(F.concat(F.lit("undecodable message: "), F.col("text"))).cast("boolean")
+        return decoded.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(failure)).select(*columns)
     raise ValueError(f"unknown on_error: {on_error}")
 
 
