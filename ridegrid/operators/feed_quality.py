@@ -24,11 +24,12 @@ def offset_gaps(envelopes: DataFrame) -> DataFrame:
 
 def fault_counts(envelopes: DataFrame) -> DataFrame:
     """Records per partition and decode outcome: ok, bad_dt, or the quarantine reason."""
-    decoded = with_decoded(distinct_records(envelopes))
+    decoded = with_decoded(envelopes)
     outcome = (F.when(F.col("reason").isNotNull(), F.col("reason"))
                .when(F.col("dt").isNull(), F.lit("bad_dt"))
                .otherwise(F.lit("ok")))
-    return decoded.groupBy("partition", outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("records"))
+    once = distinct_records(decoded.select("partition", "offset", outcome.alias("outcome")))
+    return once.groupBy("partition", "outcome").agg(F.count(F.lit(1)).alias("records"))
 
 
 def late_pickups(messages: DataFrame, slack_seconds: int = 3600) -> DataFrame:

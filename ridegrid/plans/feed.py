@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ridegrid.functions.text import canonical_base, is_canonical_base
 from ridegrid.operators import feed_quality
 from ridegrid.schemas import ENVELOPE
-from ridegrid.sources.feed import decode_messages, distinct_records, quarantine, topic_messages
+from ridegrid.sources.feed import decoded_records, distinct_records, quarantine, topic_messages
 from ridegrid.session import ensure_utc, table_path
 
 
@@ -22,13 +22,9 @@ def envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ENVELOPE).parquet(table_path(data_dir, "pickup_feed"))
 
 
-def records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_records(envelopes(spark, data_dir))
-
-
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid decoded messages, one per record."""
-    return decode_messages(records(spark, data_dir), on_error="drop")
+    return decoded_records(envelopes(spark, data_dir), on_error="drop")
 
 
 # DuckDB: each distinct record decoded, with the first reason it is invalid (or NULL).
@@ -62,7 +58,7 @@ SELECT partition, "offset", timestamp, dt, lat, lon, base, rdt FROM ({DECODED_SQ
 
 def quarantine_feed_messages(spark, data_dir):
     """Invalid records with their message text and the first reason."""
-    return quarantine(records(spark, data_dir))
+    return distinct_records(quarantine(envelopes(spark, data_dir)))
 
 
 QUARANTINE_FEED_MESSAGES_SQL = f"""

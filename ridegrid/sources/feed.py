@@ -76,9 +76,16 @@ def quarantine(envelopes: DataFrame) -> DataFrame:
             .select("partition", "offset", F.col("text").alias("value"), "reason"))
 
 
-def distinct_records(envelopes: DataFrame) -> DataFrame:
-    """One row per topic position; a dump can hold a record more than once."""
-    return envelopes.dropDuplicates(RECORD_KEYS)
+def distinct_records(records: DataFrame) -> DataFrame:
+    """One row per topic position; a dump can hold a record more than once.
+
+    Copies of a position are identical rows, so a plain ``distinct`` over the
+    projected columns (which must include partition and offset) removes them.
+    Project first: the shuffle then carries only the needed columns, and a
+    distinct is a hash aggregate with no buffers, where ``dropDuplicates`` on
+    the position would keep the payload in a sort-based ``first()``.
+    """
+    return records.distinct()
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -86,6 +93,11 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return distinct_records(spark.read.schema(ENVELOPE).parquet(path))
 
 
+def decoded_records(envelopes: DataFrame, on_error: str = "drop") -> DataFrame:
+    """``decode_messages`` once per topic position (dump copies removed after projecting)."""
+    return distinct_records(decode_messages(envelopes, on_error))
+
+
 def read_topic(spark: SparkSession, topic: str, fmt: str = "parquet",
                bootstrap_servers: str | None = None) -> DataFrame:
     """Batch read of every retained record of a topic, from the beginning.
@@ -103,9 +115,9 @@ def read_topic(spark: SparkSession, topic: str, fmt: str = "parquet",
 
 
 def topic_messages(envelopes: DataFrame) -> DataFrame:
-    """``(partition, offset, timestamp, value)`` with the message as text."""
-    return distinct_records(envelopes).select(
-        "partition", "offset", "timestamp", message_text(F.col("value")).alias("value"))
+    """``(partition, offset, timestamp, value)`` with the message as text, once per record."""
+    return distinct_records(envelopes.select(
+        "partition", "offset", "timestamp", message_text(F.col("value")).alias("value")))
 
 
 def read_topic_stream(spark: SparkSession, topic: str, fmt: str = "parquet",

@@ -5,10 +5,11 @@ Line 1 of each file is the header ``pickup_time,lat,lon,base``.  Lines can be
 landed twice; a ``(file_name, line_no)`` pair always carries the same text, so
 each pair is read once.
 
-Parsing happens before the de-duplication: the shuffle that removes copies
-then carries only the typed columns a query needs (Catalyst prunes the rest),
-and partial aggregation collapses copies map-side, so even a file landed many
-times does not pile up in one task.
+Parsing and projection happen before the de-duplication: copies are
+identical lines, so a ``distinct`` over the typed columns removes them.  The
+shuffle then carries only typed values (not the raw line), it is a hash
+aggregate with no buffers, and partial aggregation collapses copies map-side,
+so even a file landed many times does not pile up in one task.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def read_trip_lines(lines: DataFrame) -> DataFrame:
     """
     return (_typed(data_lines(lines))
             .select(*HISTORY_COLUMNS)
-            .dropDuplicates(["file_name", "line_no"]))
+            .distinct())
 
 
 def reject_reason(nfields, dt, lat, lon, base):
@@ -82,7 +83,7 @@ def trip_line_rejects(lines: DataFrame) -> DataFrame:
     return (typed
             .select("file_name", "line_no", F.col("text").alias("line"), reason.alias("reason"))
             .where(F.col("reason").isNotNull())
-            .dropDuplicates(["file_name", "line_no"]))
+            .distinct())
 
 
 def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
