@@ -10,6 +10,8 @@ returns its final table.  With a broker, pass ``fmt="kafka"`` to
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ from ridegrid.sources.feed import RECORD_KEYS, read_topic_stream
 from ridegrid.streaming import enrich_stream, first_per_key, live_counts
 from ridegrid.streaming.topic_folder import land_records
 
+
+def _unique(name: str) -> str:
+    """A per-run table name, so concurrent runs in one session never share a live table."""
+    return f"{name}_{uuid.uuid4().hex[:8]}"
+
 MAX_RECORDS_PER_BATCH = 1000
 
 
@@ -92,13 +99,14 @@ def run_append_log(spark: SparkSession, data_dir: str, name: str = "enriched_log
 
 def enrich_feed_append_log(spark, data_dir):
     """Every enriched record, once per topic position, in a queryable append-only table."""
-    run_append_log(spark, data_dir, "enriched_log")
-    return spark.table("enriched_log").select("partition", "offset", *ENRICHED_COLUMNS)
+    name = _unique("enriched_log")
+    run_append_log(spark, data_dir, name)
+    return spark.table(name).select("partition", "offset", *ENRICHED_COLUMNS)
 
 
 def compact_enriched_log(spark, data_dir):
     """Compact the append-only log into a new keyed folder: one row per key, by cluster."""
-    log_path = run_append_log(spark, data_dir, "enriched_log")
+    log_path = run_append_log(spark, data_dir, _unique("enriched_log"))
     out = fresh_dir(spark, "compacted")
     table.compact(spark.read.parquet(log_path), out)
     return table.read_docs(spark, out)
@@ -110,6 +118,7 @@ def _counts(spark, data_dir, grouping: str, name: str):
     topic = replay_topic(spark, data_dir, f"{work}/topic")
     counts = live_counts.live_counts(topic_stream(spark, topic), centers_of(spark, data_dir, SCORING_MODEL),
                                      live_counts.GROUPINGS[grouping]())
+    name = _unique(name)
     q = live_counts.start_counts(counts, name, f"{work}/checkpoint")
     enrich_stream.run_to_end(q)
     return spark.table(name)
@@ -145,10 +154,11 @@ def stream_ingest_per_minute(spark, data_dir):
     ensure_utc(spark)
     work = fresh_dir(spark, "ingest")
     topic = replay_topic(spark, data_dir, f"{work}/topic")
-    q = live_counts.start_counts(live_counts.ingest_per_minute(topic_stream(spark, topic)),
-                                 "live_ingest_per_minute", f"{work}/checkpoint")
+    name = _unique("live_ingest_per_minute")
+    q = live_counts.start_counts(live_counts.ingest_per_minute(topic_stream(spark, topic)), name,
+                                 f"{work}/checkpoint")
     enrich_stream.run_to_end(q)
-    return spark.table("live_ingest_per_minute")
+    return spark.table(name)
 
 
 def stream_hourly_windows_watermarked(spark, data_dir):
@@ -201,8 +211,9 @@ def notebook_live_reports(spark, data_dir):
 
     Returns the chart tables in one long table ``chart, hr, day, base, cid, ct``.
     """
-    run_append_log(spark, data_dir, "live_pickups")
-    live = spark.table("live_pickups")
+    name = _unique("live_pickups")
+    run_append_log(spark, data_dir, name)
+    live = spark.table(name)
     cols = {"hr": "int", "day": "int", "base": "string", "cid": "int", "ct": "bigint"}
 
     def shape(df, chart):
