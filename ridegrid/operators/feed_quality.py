@@ -18,8 +18,7 @@ def duplicate_records(envelopes: DataFrame) -> DataFrame:
 
 def offset_gaps(envelopes: DataFrame) -> DataFrame:
     """Missing offset ranges between each partition's first and last offset."""
-    present = envelopes.select("partition", "offset").distinct()
-    return missing_ranges(present, ["partition"], "offset")
+    return missing_ranges(envelopes.select("partition", "offset"), ["partition"], "offset")
 
 
 def fault_counts(envelopes: DataFrame) -> DataFrame:
@@ -37,12 +36,14 @@ def late_pickups(messages: DataFrame, slack_seconds: int = 3600) -> DataFrame:
 
     ``prior_max`` is the running maximum of ``dt`` over earlier offsets of the
     same partition, computed block-wise so no partition is scanned by one task.
+    Copies of a record may be present: they share an offset, so they do not
+    see each other as earlier, and only the (few) late rows are de-duplicated.
     """
     timed = messages.where(F.col("dt").isNotNull()).select("partition", "offset", "dt")
     scanned = running_max_before(timed, ["partition"], "offset", "dt", out="prior_max")
     late = scanned.where(F.col("dt") < F.col("prior_max") - F.expr(f"INTERVAL {slack_seconds} SECONDS"))
     lag = F.unix_seconds("prior_max") - F.unix_seconds("dt")
-    return late.select("partition", "offset", "dt", "prior_max", lag.cast("long").alias("lag_seconds"))
+    return late.select("partition", "offset", "dt", "prior_max", lag.cast("long").alias("lag_seconds")).distinct()
 
 
 def publish_delays(messages: DataFrame) -> DataFrame:

@@ -22,9 +22,13 @@ def _block(position: Column, block_bits: int) -> Column:
 
 def running_max_before(df: DataFrame, group: list[str], position: str, value: str,
                        out: str = "prior_max", block_bits: int = BLOCK_BITS) -> DataFrame:
-    """Add the largest ``value`` among rows with a smaller ``position`` in the same group."""
+    """Add the largest ``value`` among rows with a smaller ``position`` in the same group.
+
+    The frame is a RANGE over the position, so rows sharing a position (copies)
+    never count as earlier than each other and need not be removed first.
+    """
     blocked = df.withColumn("_blk", _block(F.col(position), block_bits))
-    inner = Window.partitionBy(*group, "_blk").orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+    inner = Window.partitionBy(*group, "_blk").orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
     within = blocked.withColumn("_in", F.max(value).over(inner))
     summary = blocked.groupBy(*group, "_blk").agg(F.max(value).alias("_bmax"))
     outer = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
@@ -37,8 +41,9 @@ def missing_ranges(positions: DataFrame, group: list[str], position: str,
                    block_bits: int = BLOCK_BITS) -> DataFrame:
     """Maximal runs of absent positions between each group's least and greatest one.
 
-    ``positions`` must hold each ``(group, position)`` once.  Returns
-    ``group..., gap_start, gap_end`` (inclusive).
+    Repeated positions are harmless (a copy follows its original at distance
+    0), so no de-duplication pass is needed.  Returns ``group..., gap_start,
+    gap_end`` (inclusive).
     """
     blocked = positions.withColumn("_blk", _block(F.col(position), block_bits))
     inner = Window.partitionBy(*group, "_blk").orderBy(position)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from ridegrid.functions.text import canonical_base, is_canonical_base
 from ridegrid.operators import feed_quality
 from ridegrid.schemas import ENVELOPE
-from ridegrid.sources.feed import decoded_records, distinct_records, quarantine, topic_messages
+from ridegrid.sources.feed import (decode_messages, decoded_records, distinct_records, quarantine,
+                                  topic_messages)
 from ridegrid.session import ensure_utc, table_path
 
 
@@ -98,7 +99,8 @@ SELECT partition, prev + 1 AS gap_start, "offset" - 1 AS gap_end FROM l WHERE "o
 
 def late_pickups_in_feed(spark, data_dir):
     """Messages more than an hour behind the latest pickup time seen earlier in their partition."""
-    return feed_quality.late_pickups(messages(spark, data_dir), 3600)
+    every = decode_messages(envelopes(spark, data_dir), on_error="drop")
+    return feed_quality.late_pickups(every, 3600)
 
 
 LATE_PICKUPS_IN_FEED_SQL = f"""

@@ -44,3 +44,13 @@ def test_row_numbers_are_dense_in_order(spark):
     block = F.struct(F.col("file"), F.shiftright(F.col("line"), 2))
     got = {(r.file, r.line): r.n for r in row_numbers(df, ["file", "line"], block).collect()}
     assert [got[k] for k in sorted(rows)] == list(range(len(rows)))
+
+
+def test_scans_tolerate_repeated_positions(spark):
+    rows = [(0, 1, 5), (0, 2, 9), (0, 2, 9), (0, 4, 1), (0, 7, 3), (0, 7, 3)]
+    df = spark.createDataFrame(rows, "p int, o bigint, v bigint")
+    got = {(r.o, r.m) for r in running_max_before(df, ["p"], "o", "v", out="m", block_bits=1).collect()}
+    assert got == {(1, None), (2, 5), (4, 9), (7, 9)}
+    gaps = sorted((r.gap_start, r.gap_end) for r in missing_ranges(df.select("p", "o"), ["p"], "o", block_bits=1)
+                  .collect())
+    assert gaps == [(3, 3), (5, 6)]
