@@ -43,6 +43,19 @@ def cluster_counts(df: DataFrame) -> DataFrame:
     return ranked(grouped_counts(df, "cid"), ["cid"])
 
 
+def cluster_counts_sql(spark, view: str) -> DataFrame:
+    """Rows per cluster through SQL on a registered view (``count(cid)`` skips NULL ids)."""
+    return spark.sql(f"SELECT cid, count(cid) AS count FROM {view} GROUP BY cid")
+
+
+def cluster_peak_hours(df: DataFrame, cid: int = 0) -> DataFrame:
+    """Hours of day ranked by pickups for one cluster, selected through its key range."""
+    from ridegrid.operators.lookups import key_range
+    prefix = f"{cid}_"
+    selected = key_range(df, lo=prefix, hi=prefix + "\uffff") if cid else key_range(df, hi="1")
+    return hour_cluster_counts(selected)
+
+
 def cluster_base_counts(df: DataFrame) -> DataFrame:
     return ranked(grouped_counts(df, "cid", "base"), ["cid", "base"])
 

@@ -17,6 +17,7 @@ from ridegrid.sources.models import load_centers, model_centers, model_ids
 from ridegrid.sources.trips import (HISTORY_COLUMNS, history_points, read_landed_lines, read_trip_lines,
                                     trip_line_rejects)
 from ridegrid.session import ensure_utc, fresh_dir, table_path
+from ridegrid.sources.export import export_by_time, write_json
 
 SCORING_MODEL = "m1"
 NEWEST_MODEL = "m2"
@@ -148,9 +149,7 @@ def export_scored_history(spark, data_dir, out_dir: str | None = None, single_fi
     write through one task.
     """
     out_dir = out_dir or fresh_dir(spark, "scored-history-json")
-    ordered = scored(spark, data_dir).select("dt", "lat", "lon", "base", "cid") \
-        .orderBy(F.col("dt").asc_nulls_first())
-    (ordered.coalesce(1) if single_file else ordered).write.mode("errorifexists").json(out_dir)
+    write_json(export_by_time(scored(spark, data_dir)), out_dir, single_file)
     back = spark.read.schema("dt timestamp, lat double, lon double, base string, cid int").json(out_dir)
     return back.orderBy(F.col("dt").asc_nulls_first())
 

@@ -24,6 +24,7 @@ from ridegrid.session import ensure_utc, fresh_dir
 from ridegrid.sources import table
 from ridegrid.sources.feed import RECORD_KEYS, read_topic_stream
 from ridegrid.streaming import enrich_stream, first_per_key, live_counts
+from ridegrid.streaming.sinks import write_topic_stream
 from ridegrid.streaming.topic_folder import land_records
 
 
@@ -199,9 +200,7 @@ def republish_base_lat(spark, data_dir):
                                               centers_of(spark, data_dir, SCORING_MODEL))
     out = enriched.select("partition", "offset", F.col("base").alias("key"),
                           shortest_double_text(F.col("lat")).alias("value"))
-    q = (out.writeStream.format("json").outputMode("append")
-         .option("checkpointLocation", f"{work}/checkpoint").option("path", f"{work}/out")
-         .trigger(availableNow=True).start())
+    q = write_topic_stream(out, f"{work}/out", f"{work}/checkpoint", fmt="json", available_now=True)
     enrich_stream.run_to_end(q)
     return spark.read.schema("partition int, offset bigint, key string, value string").json(f"{work}/out")
 

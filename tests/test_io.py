@@ -72,3 +72,23 @@ def test_compaction_writes_one_row_per_key_to_a_new_folder(spark, small_dir, tmp
     got = table.read_docs(spark, str(tmp_path / "compact")).collect()
     assert rows_of(got) == rows_of(enriched_table(spark, small_dir).collect())
     assert log.count() > 0
+
+
+def test_upsert_replaces_existing_keys_and_keeps_the_rest(spark):
+    current = spark.createDataFrame([("a", 1), ("b", 2)], "_id string, v int")
+    updates = spark.createDataFrame([("b", 20), ("c", 30)], "_id string, v int")
+    assert sorted(table.upsert(current, updates).collect()) == [("a", 1), ("b", 20), ("c", 30)]
+
+
+def test_cluster_counts_through_sql_and_peak_hours(spark, small_dir):
+    from ridegrid.operators import reports
+    from ridegrid.plans import docs as docs_plans
+    d = docs_plans.docs(spark, small_dir)
+    register(d, "pickups_view")
+    via_sql = {r.cid: r["count"] for r in reports.cluster_counts_sql(spark, "pickups_view").collect()}
+    assert via_sql == {r.cid: r.ct for r in reports.cluster_counts(d).collect()}
+    peak = reports.cluster_peak_hours(d, 0).collect()
+    assert {r.cid for r in peak} == {0}
+    peak3 = reports.cluster_peak_hours(d, 3).collect()
+    assert {r.cid for r in peak3} <= {3}
+    assert sum(r.ct for r in peak3) == d.where(F.col("_id").startswith("3_")).count()
