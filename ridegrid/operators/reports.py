@@ -49,10 +49,13 @@ def cluster_counts_sql(spark, view: str) -> DataFrame:
 
 
 def cluster_peak_hours(df: DataFrame, cid: int = 0) -> DataFrame:
-    """Hours of day ranked by pickups for one cluster, selected through its key range."""
+    """Hours of day ranked by pickups for one cluster, selected by its key prefix.
+
+    Cluster 0 is exactly the keys at or below '1'; other clusters use the
+    prefix ``<cid>_``.  Both reach the Parquet scan as pushed filters.
+    """
     from ridegrid.operators.lookups import key_range
-    prefix = f"{cid}_"
-    selected = key_range(df, lo=prefix, hi=prefix + "\uffff") if cid else key_range(df, hi="1")
+    selected = key_range(df, hi="1") if cid == 0 else df.where(F.col("_id").startswith(f"{cid}_"))
     return hour_cluster_counts(selected)
 
 
