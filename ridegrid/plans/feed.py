@@ -149,3 +149,26 @@ def dirty_base_values(spark, data_dir):
 STREAM_INGEST_PER_MINUTE_SQL = f"""
 SELECT date_trunc('minute', timestamp) AS minute, count(*) AS records, count(*) FILTER (WHERE reason IS NULL) AS valid
 FROM ({DECODED_SQL}) GROUP BY 1"""
+
+
+# Unicode white space, as Java's (?U)\s: tab to carriage return, space, U+0085, U+00A0, U+1680,
+# U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
+WHITE_SPACE_CLASS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _dirty_base_values_sql() -> str:
+    from ridegrid.plans.history import HISTORY_SQL
+    ws = WHITE_SPACE_CLASS
+    return f"""
+WITH b AS (
+  SELECT 'history' AS source, base FROM ({HISTORY_SQL})
+  UNION ALL SELECT 'feed' AS source, base FROM ({DECODED_SQL}) WHERE reason IS NULL
+  UNION ALL SELECT 'docs' AS source, base FROM trip_docs)
+SELECT source, base, upper(replace(regexp_replace(base, '^{ws}+|{ws}+$', '', 'g'), '"', '')) AS canonical,
+       count(*) AS ct
+FROM b
+WHERE base IS NOT NULL AND (regexp_matches(base, '^{ws}|{ws}$') OR contains(base, '"') OR base <> upper(base))
+GROUP BY 1, 2"""
+
+
+DIRTY_BASE_VALUES_SQL = _dirty_base_values_sql()
