@@ -3,7 +3,9 @@
 The topic's retained records (a dump of it) are replayed into a topic folder
 with at most 1,000 records per file and streamed one file per trigger, i.e.
 micro-batches of at most 1,000 records, from the earliest record, with model
-m1 loaded once at start.  Each job drains the topic (``availableNow``) and
+m1 loaded once at start.  A topic holds one record per position, so the
+replay writes each dumped position once (a dump can repeat a record); the
+streams then keep no per-position state.  Each job drains the topic (``availableNow``) and
 returns its final table.  With a broker, pass ``fmt="kafka"`` to
 ``sources.feed.read_topic_stream`` instead; the plans are the same.
 """
@@ -22,7 +24,7 @@ from ridegrid.plans.history import SCORING_MODEL, centers_of
 from ridegrid.schemas import ENRICHED_COLUMNS
 from ridegrid.session import ensure_utc, fresh_dir
 from ridegrid.sources import table
-from ridegrid.sources.feed import RECORD_KEYS, read_topic_stream
+from ridegrid.sources.feed import distinct_records, read_topic_stream
 from ridegrid.streaming import enrich_stream, first_per_key, live_counts
 from ridegrid.streaming.sinks import write_topic_stream
 from ridegrid.streaming.topic_folder import land_records
@@ -38,10 +40,15 @@ MAX_RECORDS_PER_BATCH = 1000
 def replay_topic(spark: SparkSession, data_dir: str, folder: str | None = None) -> str:
     """Land the retained topic records in a topic folder; returns the folder."""
     folder = folder or fresh_dir(spark, "topic")
-    land_records(envelopes(spark, data_dir), folder, MAX_RECORDS_PER_BATCH)
+    land_records(retained(spark, data_dir), folder, MAX_RECORDS_PER_BATCH)
     return folder
 
 
+def retained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dumped records, one per topic position."""
+    return distinct_records(envelopes(spark, data_dir))
+
+
 def topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The topic folder as a stream, one file (<= 1,000 records) per micro-batch."""
     return read_topic_stream(spark, folder, fmt="parquet", max_per_trigger=1)
@@ -71,7 +78,7 @@ def enrich_restart_equivalence(spark, data_dir):
     """Stream part of the topic, stop, land the rest, restart from the checkpoint; same table."""
     ensure_utc(spark)
     work = fresh_dir(spark, "enrich-restart")
-    records = envelopes(spark, data_dir)
+    records = retained(spark, data_dir)
     cut = records.select(F.percentile_approx("offset", 0.5).alias("m")).first()["m"] or 0
     topic = f"{work}/topic"
     land_records(records.where(F.col("offset") <= cut), topic, MAX_RECORDS_PER_BATCH)
@@ -196,8 +203,7 @@ def republish_base_lat(spark, data_dir):
     ensure_utc(spark)
     work = fresh_dir(spark, "republish")
     topic = replay_topic(spark, data_dir, f"{work}/topic")
-    enriched = enrich_stream.enriched_records(topic_stream(spark, topic).dropDuplicates(RECORD_KEYS),
-                                              centers_of(spark, data_dir, SCORING_MODEL))
+    enriched = enrich_stream.enriched_records(topic_stream(spark, topic), centers_of(spark, data_dir, SCORING_MODEL))
     out = enriched.select("partition", "offset", F.col("base").alias("key"),
                           shortest_double_text(F.col("lat")).alias("value"))
     q = write_topic_stream(out, f"{work}/out", f"{work}/checkpoint", fmt="json", available_now=True)

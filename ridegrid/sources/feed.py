@@ -120,6 +120,19 @@ def topic_messages(envelopes: DataFrame) -> DataFrame:
         "partition", "offset", "timestamp", message_text(F.col("value")).alias("value")))
 
 
+def once_per_position(stream: DataFrame, within: str | None = None) -> DataFrame:
+    """Drop repeated records (same topic, partition, offset) from a stream.
+
+    A broker topic holds one record per position, so by default nothing is
+    done and the stream keeps no state.  For a feed known to repeat records,
+    ``within`` (e.g. ``"10 minutes"``) drops repeats arriving within that
+    publish-time delay of the first copy; the watermark bounds the state.
+    """
+    if within is None:
+        return stream
+    return stream.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(RECORD_KEYS)
+
+
 def read_topic_stream(spark: SparkSession, topic: str, fmt: str = "parquet",
                       max_per_trigger: int | None = 1000, start: str = "earliest",
                       fail_on_data_loss: bool = False,

@@ -19,7 +19,7 @@ from ridegrid.functions.geo import Centers
 from ridegrid.operators.enrich import enrich
 from ridegrid.schemas import ENRICHED_COLUMNS, SEQUENCE_COLUMNS
 from ridegrid.sources import table
-from ridegrid.sources.feed import RECORD_KEYS, with_decoded
+from ridegrid.sources.feed import once_per_position, with_decoded
 
 
 def valid_messages(records: DataFrame) -> DataFrame:
@@ -72,13 +72,14 @@ def start_enrichment(records: DataFrame, centers: Centers, table_path: str, chec
 
 
 def start_append_log(records: DataFrame, centers: Centers, log_path: str, checkpoint_dir: str,
-                     table_name: str | None = None, available_now: bool = False) -> StreamingQuery:
+                     table_name: str | None = None, available_now: bool = False,
+                     repeats_within: str | None = None) -> StreamingQuery:
     """Append every enriched record, once per topic position, to a queryable table.
 
-    Repeated records (same partition and offset) are dropped with streaming
-    state; the table is registered under ``table_name`` when given.
+    The table is registered under ``table_name`` when given.  See
+    ``once_per_position`` for feeds that repeat records.
     """
-    distinct = records.dropDuplicates(RECORD_KEYS)
+    distinct = once_per_position(records, repeats_within)
     rows = enriched_records(distinct, centers).select("partition", "offset", *ENRICHED_COLUMNS, "timestamp")
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir).option("path", log_path))

@@ -34,17 +34,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _first_of_key(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    ts = pd.to_datetime(rows["timestamp"], utc=True).astype("int64")
-    rows = rows.assign(_ts=ts).sort_values(["_ts", "partition", "offset"], kind="mergesort")
-    best = rows.iloc[0]
-    candidate = (int(best["_ts"]), int(best["partition"]), int(best["offset"]))
-    if state.exists:
-        held = tuple(int(v) for v in state.get)
-        if candidate >= held:
-            return
+    parts = list(batches)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    stamps = rows["timestamp"].array
+    parts_col, offsets = rows["partition"].array, rows["offset"].array
+    order = [(pd.Timestamp(stamps[i]).value, int(parts_col[i]), int(offsets[i])) for i in range(len(rows))]
+    best = min(range(len(rows)), key=order.__getitem__)
+    candidate = order[best]
+    if state.exists and candidate >= tuple(int(v) for v in state.get):
+        return
     state.update(candidate)
-    yield rows.iloc[[0]][OUTPUT_COLUMNS]
+    yield rows.iloc[[best]][OUTPUT_COLUMNS]
 
 
 def first_per_key(records: DataFrame, centers: Centers) -> DataFrame:

@@ -53,7 +53,7 @@ def test_missing_table_is_not_created(spark, small_dir):
 
 def test_live_counts_survive_restart(spark, small_dir):
     work = fresh_dir(spark, "counts")
-    records = streams.envelopes(spark, small_dir)
+    records = streams.retained(spark, small_dir)
     land_records(records.where(F.col("partition") == 0), f"{work}/topic", 1000)
     centers = centers_of(spark, small_dir, "m1")
     for step in range(2):
@@ -92,3 +92,19 @@ def test_first_per_key_keeps_earliest_even_when_it_arrives_late(spark, small_dir
     best = table.latest_per_key(emitted, ["timestamp", "partition", "offset"], keys=("_id",),
                                 columns=["partition", "offset", "base"], earliest=True).collect()
     assert [(r.partition, r.offset, r.base) for r in best] == [(0, 3, "Q2")]
+
+
+def test_repeats_within_a_delay_are_dropped(spark, small_dir):
+    """Made-up feed that sends one record twice, seconds apart."""
+    rows = [(None, b"2025-03-01 01:17:00,41.8511,-87.7507,Q1,9223370258969574907", "pickups", 0, 1,
+             dt.datetime(2026, 5, 4, 9, 0, 0), 0)] * 2 + [
+        (None, b"2025-03-01 01:19:00,41.8511,-87.7507,Q1,9223370258969574807", "pickups", 0, 2,
+         dt.datetime(2026, 5, 4, 9, 0, 1), 0)]
+    schema = ("key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+              "timestampType int")
+    work = fresh_dir(spark, "repeats")
+    land_records(spark.createDataFrame(rows, schema), f"{work}/topic", 1000)
+    counts = live_counts.live_counts(streams.topic_stream(spark, f"{work}/topic"), centers_of(spark, small_dir, "m1"),
+                                     live_counts.GROUPINGS["cluster"](), repeats_within="10 minutes")
+    enrich_stream.run_to_end(live_counts.start_counts(counts, "repeat_counts", f"{work}/ck"))
+    assert sum(r.ct for r in spark.table("repeat_counts").collect()) == 2
