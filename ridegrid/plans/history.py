@@ -93,9 +93,10 @@ def read_trip_csv(spark, data_dir):
 READ_TRIP_CSV_SQL = f"SELECT file_name, line_no, dt, lat, lon, base FROM ({HISTORY_SQL})"
 
 
-def trip_csv_rejects(spark, data_dir):
-    """Data lines failing validation, with the first reason, for a quarantine table."""
-    return trip_line_rejects(lines(spark, data_dir))
+def trip_csv_rejects(spark, data_dir, quarantine_path: str | None = None):
+    """Write data lines failing validation, with the first reason, to a quarantine table; return it."""
+    quarantine_path = quarantine_path or fresh_dir(spark, "trip-csv-quarantine")
+    return write_rejects(spark, data_dir, quarantine_path)
 
 
 TRIP_CSV_REJECTS_SQL = f"""
@@ -112,8 +113,8 @@ FROM r WHERE reason IS NOT NULL"""
 
 def write_rejects(spark: SparkSession, data_dir: str, quarantine_path: str) -> DataFrame:
     """Write the rejected lines to a quarantine table and return it."""
-    trip_csv_rejects(spark, data_dir).write.mode("errorifexists").parquet(quarantine_path)
-    return spark.read.parquet(quarantine_path)
+    trip_line_rejects(lines(spark, data_dir)).write.mode("errorifexists").parquet(quarantine_path)
+    return spark.read.schema("file_name string, line_no bigint, line string, reason string").parquet(quarantine_path)
 
 
 def history_distinct_bases(spark, data_dir):

@@ -68,6 +68,13 @@ def run_enrichment(spark: SparkSession, data_dir: str, work: str | None = None)
     return table_path, quarantine_path
 
 
+def quarantine_feed_messages(spark, data_dir):
+    """Undecodable records with their reason, as the running enrichment stream quarantines them."""
+    _, quarantine_path = run_enrichment(spark, data_dir)
+    return spark.read.schema("partition int, offset bigint, timestamp timestamp, value string, reason string") \
+        .parquet(quarantine_path).select("partition", "offset", "value", "reason")
+
+
 def enrich_feed_to_table(spark, data_dir):
     """Keyed table after streaming the whole topic: one row per ``_id``, latest record wins."""
     table_path, _ = run_enrichment(spark, data_dir)
