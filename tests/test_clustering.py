@@ -58,3 +58,12 @@ def test_holdout_cost_matches_numpy(spark, small_dir):
         assert got[mid].points == len(pts)
         assert abs(got[mid].cost - cost) < 1e-9
     assert sets.count() > 0
+
+
+def test_two_distinct_points_give_at_most_two_centres(spark):
+    rows = [(41.80, -87.60)] * 20 + [(41.90, -87.70)] * 20
+    train = spark.createDataFrame(rows, "lat double, lon double")
+    model = clustering.fit_kmeans(train, k=10, max_iter=10)
+    centers = Centers.from_model(model)
+    assert 1 <= len(centers) <= 2
+    assert {(round(a, 6), round(b, 6)) for _, a, b in centers.rows} <= {(41.8, -87.6), (41.9, -87.7)}

@@ -173,3 +173,13 @@ def test_bbox_is_strict(spark):
                                "lat double, lon double")
     got = within_bbox(df, 41.80, 41.90, -87.75, -87.60).collect()
     assert [(r.lat, r.lon) for r in got] == [(41.85, -87.7)]
+
+
+def test_tiebreak_keeps_keys_apart_when_the_clock_repeats(spark):
+    from ridegrid.operators.enrich import with_row_key
+    df = spark.createDataFrame([(4, "9223370331530367166", 48653), (4, "9223370331530367166", 48654)],
+                               "cid int, rdt string, seq bigint")
+    plain = {r._id for r in with_row_key(df).collect()}
+    tied = {r._id for r in with_row_key(df, tiebreak="seq").collect()}
+    assert plain == {"4_9223370331530367166"}
+    assert tied == {"4_9223370331530367166_48653", "4_9223370331530367166_48654"}
