@@ -3,6 +3,7 @@
     spark-submit -m ridegrid.jobs train  <history> <model_dir> [--landed]
     spark-submit -m ridegrid.jobs enrich <topic> <model_dir> <table> <checkpoint> [--quarantine DIR]
                                          [--format kafka --servers HOST:PORT] [--max-per-trigger N]
+                                         [--available-now]
     spark-submit -m ridegrid.jobs report <table>
 
 ``train`` reads CSV files with the declared four-column schema (or, with
@@ -33,6 +34,7 @@ from ridegrid.streaming import enrich_stream
 
 
 def train(spark, history_path: str, model_dir: str, landed: bool = False, k: int = 10, max_iter: int = 10):
+    """Fit and save the model; returns its centres ``(cid, clat, clon)``."""
     if landed:
         rows = read_trip_lines(read_landed_lines(spark, history_path))
         train_rows = clustering.with_split(history_points(rows)).where(F.col("split") == "train")
@@ -51,16 +53,19 @@ def train(spark, history_path: str, model_dir: str, landed: bool = False, k: int
 
 
 def enrich(spark, topic: str, model_dir: str, table_path: str, checkpoint: str, quarantine: str | None = None,
-           fmt: str = "parquet", servers: str | None = None, max_per_trigger: int = 1000):
+           fmt: str = "parquet", servers: str | None = None, max_per_trigger: int = 1000,
+           available_now: bool = False):
+    """Run the enrichment stream; with ``available_now`` it drains what is there and stops."""
     centers = load_model_centers(spark, model_dir)
     per_trigger = max_per_trigger if fmt == "kafka" else 1
     records = read_topic_stream(spark, topic, fmt=fmt, max_per_trigger=per_trigger, bootstrap_servers=servers)
-    queries = enrich_stream.start_enrichment(records, centers, table_path, checkpoint, quarantine)
-    for q in queries:
-        q.awaitTermination()
+    queries = enrich_stream.start_enrichment(records, centers, table_path, checkpoint, quarantine,
+                                             available_now=available_now)
+    enrich_stream.run_to_end(queries)
 
 
 def report(spark, table_path: str):
+    """Print the standard reports of a keyed table."""
     docs = table.read_table(spark, table_path)
     print("rows:", docs.count())
     reports.timestamp_cluster_counts(docs, 100).show(100, truncate=False)
@@ -85,6 +90,7 @@ def main(argv=None):
     e.add_argument("--format", default="parquet", choices=["parquet", "kafka"])
     e.add_argument("--servers")
     e.add_argument("--max-per-trigger", type=int, default=1000)
+    e.add_argument("--available-now", action="store_true")
     r = sub.add_parser("report")
     r.add_argument("table")
     args = parser.parse_args(argv)
@@ -94,7 +100,7 @@ def main(argv=None):
         train(spark, args.history, args.model_dir, args.landed)
     elif args.job == "enrich":
         enrich(spark, args.topic, args.model_dir, args.table, args.checkpoint, args.quarantine, args.format,
-               args.servers, args.max_per_trigger)
+               args.servers, args.max_per_trigger, args.available_now)
     else:
         report(spark, args.table)
 

@@ -92,3 +92,19 @@ def test_cluster_counts_through_sql_and_peak_hours(spark, small_dir):
     peak3 = reports.cluster_peak_hours(d, 3).collect()
     assert {r.cid for r in peak3} <= {3}
     assert sum(r.ct for r in peak3) == d.where(F.col("_id").startswith("3_")).count()
+
+
+def test_train_enrich_report_jobs_end_to_end(spark, small_dir, tmp_path, capsys):
+    model_dir = str(tmp_path / "model")
+    jobs.train(spark, f"{small_dir}/trip_csv.parquet", model_dir, landed=True)
+    topic = str(tmp_path / "topic")
+    land_records(streams.retained(spark, small_dir), topic, 1000)
+    table_path = str(tmp_path / "table")
+    table.create_table(spark, table_path)
+    jobs.enrich(spark, topic, model_dir, table_path, str(tmp_path / "ck"), str(tmp_path / "quarantine"),
+                available_now=True)
+    keyed = table.read_table(spark, table_path)
+    assert keyed.count() == keyed.select("_id").distinct().count() > 0
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() > 0
+    jobs.report(spark, table_path)
+    assert "rows:" in capsys.readouterr().out
