@@ -1,10 +1,11 @@
 """Command-line jobs for ``spark-submit``: train, enrich and report.
 
-    spark-submit -m ridegrid.jobs train  <history> <model_dir> [--landed]
-    spark-submit -m ridegrid.jobs enrich <topic> <model_dir> <table> <checkpoint> [--quarantine DIR]
+    spark-submit --py-files ridegrid.zip ridegrid/jobs.py train  <history> <model_dir> [--landed]
+    spark-submit --py-files ridegrid.zip ridegrid/jobs.py enrich <topic> <model_dir> <table> <checkpoint>
+                                         [--quarantine DIR]
                                          [--format kafka --servers HOST:PORT] [--max-per-trigger N]
                                          [--available-now]
-    spark-submit -m ridegrid.jobs report <table>
+    spark-submit --py-files ridegrid.zip ridegrid/jobs.py report <table>
 
 ``train`` reads CSV files with the declared four-column schema (or, with
 ``--landed``, a table of landed lines), keeps rows with usable coordinates,
