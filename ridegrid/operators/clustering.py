@@ -7,7 +7,7 @@ Euclidean.  Only centres ever travel to the driver (k rows per iteration).
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.functions.geo import (Centers, usable_point, center_coordinate, nearest_center_id, nearest_distance2,
@@ -51,9 +51,19 @@ def fit_kmeans(train: DataFrame, k: int = 10, max_iter: int = 10, seed: int = SP
     return model
 
 
-def save_model(model, path: str) -> None:
-    """Save, replacing any model already in ``path``."""
-    model.write().overwrite().save(path)
+def save_model(model, path: str) -> str:
+    """Save the model as the newest version under ``path``; returns its folder.
+
+    Versions are ``<path>/v=<n>``; loaders take the highest complete one, so a
+    new model replaces the old one for every reader without deleting anything,
+    and the old one stays readable until the new one is complete.
+    """
+    from ridegrid.sources.models import model_versions
+    spark = SparkSession.getActiveSession()
+    found = model_versions(spark, path)
+    target = f"{path.rstrip('/')}/v={found[-1] + 1 if found else 0}"
+    model.write().save(target)
+    return target
 
 
 def lloyd_refine(points: DataFrame, start: Centers, iterations: int = 10) -> tuple[Centers, DataFrame]:

@@ -35,7 +35,29 @@ def model_ids(center_sets: DataFrame, limit: int = 1024) -> list[str]:
     return [r["model_id"] for r in rows]
 
 
-def load_model_centers(spark: SparkSession, model_dir: str) -> Centers:
-    """Centres of an MLlib ``KMeansModel`` saved in ``model_dir``; loaded once."""
+def model_versions(spark: SparkSession, model_dir: str) -> list[int]:
+    """Complete model versions ``<model_dir>/v=<n>`` (those whose metadata was written)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(model_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("v=") and name[2:].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "metadata/_SUCCESS")):
+                found.append(int(name[2:]))
+    return sorted(found)
+
+
+def load_model(spark: SparkSession, model_dir: str):
+    """The newest complete ``KMeansModel`` under ``model_dir`` (or the model saved there directly)."""
     from pyspark.ml.clustering import KMeansModel
-    return Centers.from_model(KMeansModel.load(model_dir))
+    found = model_versions(spark, model_dir)
+    return KMeansModel.load(f"{model_dir.rstrip('/')}/v={found[-1]}" if found else model_dir)
+
+
+def load_model_centers(spark: SparkSession, model_dir: str) -> Centers:
+    """Centres of the newest saved ``KMeansModel`` in ``model_dir``; loaded once."""
+    return Centers.from_model(load_model(spark, model_dir))

@@ -1,7 +1,6 @@
 """Training and refinement invariants (no fixed cluster ids are asserted for fitted models)."""
 
 import numpy as np
-from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from ridegrid.functions.geo import Centers
@@ -20,7 +19,8 @@ def test_train_saves_a_model_that_reloads(spark, small_dir, tmp_path):
     bounds = train.agg(F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon")).first()
     for r in centers:
         assert bounds[0] <= r.clat <= bounds[1] and bounds[2] <= r.clon <= bounds[3]
-    reloaded = KMeansModel.load(model_dir)
+    from ridegrid.sources.models import load_model
+    reloaded = load_model(spark, model_dir)
     scored = reloaded.transform(clustering.features(train)).select("lat", "lon", F.col("cid").alias("model_cid"))
     ours = assign_nearest(scored, Centers.of((r.cid, r.clat, r.clon) for r in centers))
     assert ours.where(F.col("cid") != F.col("model_cid")).count() == 0
@@ -67,3 +67,17 @@ def test_two_distinct_points_give_at_most_two_centres(spark):
     centers = Centers.from_model(model)
     assert 1 <= len(centers) <= 2
     assert {(round(a, 6), round(b, 6)) for _, a, b in centers.rows} <= {(41.8, -87.6), (41.9, -87.7)}
+
+
+def test_saving_again_adds_a_version_and_keeps_the_old_one(spark, tmp_path):
+    from ridegrid.sources.models import load_model_centers, model_versions
+    rows = [(41.80, -87.60)] * 10 + [(41.90, -87.70)] * 10
+    train = spark.createDataFrame(rows, "lat double, lon double")
+    path = str(tmp_path / "models")
+    shifted = spark.createDataFrame([(a + 0.5, b) for a, b in rows], "lat double, lon double")
+    first = clustering.save_model(clustering.fit_kmeans(train, k=2), path)
+    newer = clustering.fit_kmeans(shifted, k=2)
+    second = clustering.save_model(newer, path)
+    assert first.endswith("v=0") and second.endswith("v=1")
+    assert model_versions(spark, path) == [0, 1]
+    assert load_model_centers(spark, path) == Centers.from_model(newer)
