@@ -31,3 +31,17 @@ def test_cluster_filter_prunes_keyed_table_partitions(spark, small_dir):
     log.write.partitionBy("cid").parquet(out)
     plan = _plan(table.read_table(spark, out).where(F.col("cid") == 3))
     assert "PartitionFilters: [isnotnull(cid" in plan and "(cid#" in plan
+
+
+def test_hot_groups_are_reduced_before_the_shuffle(spark, small_dir):
+    """Counts and latest-row-per-key aggregate partially in each task before exchanging."""
+    for df in (docs.cluster_base_counts(spark, small_dir), docs.top_pickup_spots(spark, small_dir),
+               keyed.enriched_table(spark, small_dir)):
+        plan = _plan(df)
+        exchange = plan.index("Exchange hashpartitioning")
+        assert "partial_" in plan[exchange:], plan
+
+
+def test_centres_travel_as_literals_not_a_join(spark, small_dir):
+    plan = _plan(keyed.enriched_table(spark, small_dir))
+    assert "Join" not in plan and "CartesianProduct" not in plan
