@@ -25,7 +25,7 @@ from ridegrid.schemas import ENRICHED_COLUMNS
 from ridegrid.session import ensure_utc, fresh_dir
 from ridegrid.sources import table
 from ridegrid.sources.feed import distinct_records, read_topic_stream
-from ridegrid.streaming import enrich_stream, first_per_key, live_counts
+from ridegrid.streaming import enrich_stream, first_per_key, live_counts, state_partitions
 from ridegrid.streaming.sinks import write_topic_stream
 from ridegrid.streaming.topic_folder import land_records
 
@@ -134,7 +134,8 @@ def _counts(spark, data_dir, grouping: str, name: str):
     counts = live_counts.live_counts(topic_stream(spark, topic), centers_of(spark, data_dir, SCORING_MODEL),
                                      live_counts.GROUPINGS[grouping]())
     name = _unique(name)
-    q = live_counts.start_counts(counts, name, f"{work}/checkpoint")
+    with state_partitions(spark):
+        q = live_counts.start_counts(counts, name, f"{work}/checkpoint")
     enrich_stream.run_to_end(q)
     return spark.table(name)
 
@@ -170,8 +171,9 @@ def stream_ingest_per_minute(spark, data_dir):
     work = fresh_dir(spark, "ingest")
     topic = replay_topic(spark, data_dir, f"{work}/topic")
     name = _unique("live_ingest_per_minute")
-    q = live_counts.start_counts(live_counts.ingest_per_minute(topic_stream(spark, topic)), name,
-                                 f"{work}/checkpoint")
+    with state_partitions(spark):
+        q = live_counts.start_counts(live_counts.ingest_per_minute(topic_stream(spark, topic)), name,
+                                     f"{work}/checkpoint")
     enrich_stream.run_to_end(q)
     return spark.table(name)
 
@@ -182,9 +184,10 @@ def stream_hourly_windows_watermarked(spark, data_dir):
     work = fresh_dir(spark, "windows")
     topic = replay_topic(spark, data_dir, f"{work}/topic")
     windows = live_counts.hourly_windows(topic_stream(spark, topic), centers_of(spark, data_dir, SCORING_MODEL))
-    q = (windows.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", f"{work}/checkpoint").option("path", f"{work}/out")
-         .trigger(availableNow=True).start())
+    with state_partitions(spark):
+        q = (windows.writeStream.format("parquet").outputMode("append")
+             .option("checkpointLocation", f"{work}/checkpoint").option("path", f"{work}/out")
+             .trigger(availableNow=True).start())
     enrich_stream.run_to_end(q)
     return spark.read.schema("cid int, window_start timestamp, window_end timestamp, ct bigint").parquet(f"{work}/out")
 
@@ -195,9 +198,10 @@ def stream_dedup_keys(spark, data_dir):
     work = fresh_dir(spark, "first-per-key")
     topic = replay_topic(spark, data_dir, f"{work}/topic")
     firsts = first_per_key.first_per_key(topic_stream(spark, topic), centers_of(spark, data_dir, SCORING_MODEL))
-    q = (firsts.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", f"{work}/checkpoint").option("path", f"{work}/out")
-         .trigger(availableNow=True).start())
+    with state_partitions(spark):
+        q = (firsts.writeStream.format("parquet").outputMode("append")
+             .option("checkpointLocation", f"{work}/checkpoint").option("path", f"{work}/out")
+             .trigger(availableNow=True).start())
     enrich_stream.run_to_end(q)
     emitted = spark.read.schema(first_per_key.OUTPUT_SCHEMA).parquet(f"{work}/out")
     cols = ["partition", "offset", *[c for c in ENRICHED_COLUMNS if c != "_id"]]

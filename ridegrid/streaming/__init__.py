@@ -1 +1,22 @@
 """Structured Streaming jobs: enrichment, live counts, windows, key de-duplication."""
+
+from contextlib import contextmanager
+
+
+@contextmanager
+def state_partitions(spark, count: int | None = None):
+    """Start stateful streams with ``count`` state partitions (default: the cluster's parallelism).
+
+    A stateful query fixes its number of state partitions when it first
+    starts (they are recorded in the checkpoint), from
+    ``spark.sql.shuffle.partitions``.  Micro-batches are small, so one
+    partition per core is enough; the session's own setting is restored.
+    """
+    count = count or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(count))
+    try:
+        yield count
+    finally:
+        spark.conf.set(key, previous)
