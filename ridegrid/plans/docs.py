@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.functions.keys import shortest_double_text
+from ridegrid.functions.text import canonical_base
 from ridegrid.operators import lookups, reports, sketches
 from ridegrid.schemas import ENRICHED_COLUMNS
 from ridegrid.session import ensure_utc, table_path
@@ -170,6 +171,16 @@ def crosstab_cluster_by_base(spark, data_dir):
                                       for i, b in enumerate(bases)])
 
 
+def canonical_base_cluster_counts(spark, data_dir):
+    """Rows per canonical base spelling and cluster: dirty spellings of one base counted together.
+
+    ``base`` is trimmed of white space, stripped of double quotes and
+    upper-cased; rows without a base form the NULL group.
+    """
+    d = docs(spark, data_dir).withColumn("base", canonical_base(F.col("base")))
+    return reports.cluster_base_counts(d)
+
+
 def top_pickup_spots(spark, data_dir):
     """The 20 exact coordinates with most rows; ties by lat, then lon."""
     return reports.top_spots(docs(spark, data_dir), 20)
@@ -268,3 +279,13 @@ def trip_table_reports(spark, data_dir):
 
 
 KEY_VALUE_FROM_TABLE_SQL = "SELECT _id, base AS key, CAST(lat AS VARCHAR) AS value FROM trip_docs"
+
+
+def _canonical_base_cluster_counts_sql() -> str:
+    from ridegrid.plans.feed import WHITE_SPACE_CLASS as ws
+    return f"""
+SELECT cid, upper(replace(regexp_replace(base, '^{ws}+|{ws}+$', '', 'g'), '"', '')) AS base, count(*) AS ct
+FROM trip_docs GROUP BY 1, 2 ORDER BY ct DESC, cid, base NULLS FIRST"""
+
+
+CANONICAL_BASE_CLUSTER_COUNTS_SQL = _canonical_base_cluster_counts_sql()

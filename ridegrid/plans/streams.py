@@ -81,20 +81,29 @@ def enrich_feed_to_table(spark, data_dir):
     return table.read_table(spark, table_path)
 
 
-def enrich_restart_equivalence(spark, data_dir):
-    """Stream part of the topic, stop, land the rest, restart from the checkpoint; same table."""
+def enrich_restart_equivalence(spark, data_dir, stops: int = 3):
+    """Stream the topic in parts, stopping and restarting from the checkpoint; same table as one run.
+
+    The topic grows in ``stops + 1`` parts (by offset quantiles); after each
+    part the query drains, stops, and the next run resumes from the same
+    checkpoint.
+    """
     ensure_utc(spark)
     work = fresh_dir(spark, "enrich-restart")
     records = retained(spark, data_dir)
-    cut = records.select(F.percentile_approx("offset", 0.5).alias("m")).first()["m"] or 0
-    topic = f"{work}/topic"
-    land_records(records.where(F.col("offset") <= cut), topic, MAX_RECORDS_PER_BATCH)
-    table_path = f"{work}/table"
+    cuts = records.select(F.percentile_approx("offset", [(i + 1) / (stops + 1) for i in range(stops)])
+                          .alias("q")).first()["q"] or []
+    bounds = [None, *cuts, None]
+    topic, table_path = f"{work}/topic", f"{work}/table"
     table.create_table(spark, table_path)
     centers = centers_of(spark, data_dir, SCORING_MODEL)
-    for step in range(2):
-        if step == 1:
-            land_records(records.where(F.col("offset") > cut), topic, MAX_RECORDS_PER_BATCH)
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = records
+        if lo is not None:
+            part = part.where(F.col("offset") > lo)
+        if hi is not None:
+            part = part.where(F.col("offset") <= hi)
+        land_records(part, topic, MAX_RECORDS_PER_BATCH)
         queries = enrich_stream.start_enrichment(topic_stream(spark, topic), centers, table_path,
                                                  f"{work}/checkpoint", f"{work}/quarantine", available_now=True)
         enrich_stream.run_to_end(queries)
