@@ -108,3 +108,20 @@ def test_repeats_within_a_delay_are_dropped(spark, small_dir):
                                      live_counts.GROUPINGS["cluster"](), repeats_within="10 minutes")
     enrich_stream.run_to_end(live_counts.start_counts(counts, "repeat_counts", f"{work}/ck"))
     assert sum(r.ct for r in spark.table("repeat_counts").collect()) == 2
+
+
+def test_sql_decoder_runs_on_a_stream_into_a_memory_table(spark, small_dir):
+    from ridegrid.functions.sql import register_sql_functions
+    from ridegrid.plans import feed
+    from ridegrid.streaming.sinks import write_memory
+    register_sql_functions(spark)
+    work = fresh_dir(spark, "sql-stream")
+    land_records(streams.retained(spark, small_dir), f"{work}/topic", 1000)
+    decoded = (streams.topic_stream(spark, f"{work}/topic")
+               .selectExpr("partition", "offset", "deserialize(CAST(value AS STRING)) AS m",
+                           "message_fault(CAST(value AS STRING)) AS fault")
+               .where("fault IS NULL").select("partition", "offset", "m.*"))
+    enrich_stream.run_to_end(write_memory(decoded, "sql_stream_rows", checkpoint=f"{work}/ck", available_now=True))
+    got = spark.table("sql_stream_rows").select("partition", "offset", "dt", "lat", "lon", "base", "rdt")
+    want = feed.decode_feed_messages(spark, small_dir).drop("timestamp")
+    assert rows_of(got.collect()) == rows_of(want.collect())
