@@ -27,24 +27,24 @@ HISTORY_COLUMNS = ["file_name", "line_no", "dt", "lat", "lon", "base"]
 def data_lines(lines: DataFrame) -> DataFrame:
     """Data lines with the carriage return removed: no header, no blank lines.
 
-    Adds ``text`` (the line without a trailing ``\\r``) and ``fields`` (the
-    comma-separated fields, quotes removed from wholly quoted ones).
+    Adds ``text`` (the line without a trailing ``\\r``) and ``fields`` (its
+    comma-separated fields; quotes are removed per field where one is read).
     """
     text = strip_cr(F.col("line"))
     return (lines
             .where(F.col("line_no") > 1)
             .withColumn("text", text)
             .where(~F.col("text").rlike(r"^ *\z"))
-            .withColumn("fields", F.transform(split_fields(F.col("text")), unquote)))
+            .withColumn("fields", split_fields(F.col("text"))))
 
 
 def _typed(lines: DataFrame) -> DataFrame:
     fields = F.col("fields")
-    base = field(fields, 3)
+    base = unquote(field(fields, 3))
     parsed = {
-        "dt": to_pickup_time(field(fields, 0)),
-        "lat": to_coordinate(field(fields, 1)),
-        "lon": to_coordinate(field(fields, 2)),
+        "dt": to_pickup_time(unquote(field(fields, 0))),
+        "lat": to_coordinate(unquote(field(fields, 1))),
+        "lon": to_coordinate(unquote(field(fields, 2))),
         "base": F.when(base != "", base),
         "nfields": F.size(fields),
     }
