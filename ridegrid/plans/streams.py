@@ -5,8 +5,8 @@ with at most 1,000 records per file and streamed one file per trigger, i.e.
 micro-batches of at most 1,000 records, from the earliest record, with model
 m1 loaded once at start.  A topic holds one record per position, so the
 replay writes each dumped position once (a dump can repeat a record); the
-streams then keep no per-position state.  Each job drains the topic (``availableNow``) and
-returns its final table.  With a broker, pass ``fmt="kafka"`` to
+streams then keep no per-position state.  Each job drains the topic
+(``availableNow``) and returns its final table.  With a broker, pass ``fmt="kafka"`` to
 ``sources.feed.read_topic_stream`` instead; the plans are the same.
 """
 
@@ -17,8 +17,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.operators import reports
 from ridegrid.functions.keys import shortest_double_text
+from ridegrid.operators import reports
 from ridegrid.plans.feed import envelopes
 from ridegrid.plans.history import SCORING_MODEL, centers_of
 from ridegrid.schemas import ENRICHED_COLUMNS
@@ -30,12 +30,13 @@ from ridegrid.streaming.sinks import write_topic_stream
 from ridegrid.streaming.topic_folder import land_records
 
 
+MAX_RECORDS_PER_BATCH = 1000
+
+
 def _unique(name: str) -> str:
     """A per-run table name, so concurrent runs in one session never share a live table."""
     return f"{name}_{uuid.uuid4().hex[:8]}"
 
-MAX_RECORDS_PER_BATCH = 1000
-
 
 def replay_topic(spark: SparkSession, data_dir: str, folder: str | None = None) -> str:
     """Land the retained topic records in a topic folder; returns the folder."""
@@ -110,14 +111,19 @@ def enrich_restart_equivalence(spark, data_dir, stops: int = 3):
     return table.read_table(spark, table_path)
 
 
+APPEND_LOG_SCHEMA = ("partition int, offset bigint, _id string, dt timestamp, lat double, lon double, base string, "
+                     "cid int, clat double, clon double, timestamp timestamp")
+
+
 def run_append_log(spark: SparkSession, data_dir: str, name: str = "enriched_log") -> str:
+    """Stream the topic into an append-only enriched log, register it as ``name``; returns its folder."""
     ensure_utc(spark)
     work = fresh_dir(spark, "append-log")
     topic = replay_topic(spark, data_dir, f"{work}/topic")
     q = enrich_stream.start_append_log(topic_stream(spark, topic), centers_of(spark, data_dir, SCORING_MODEL),
                                        f"{work}/log", f"{work}/checkpoint", table_name=None, available_now=True)
     enrich_stream.run_to_end(q)
-    spark.read.parquet(f"{work}/log").createOrReplaceTempView(name)
+    spark.read.schema(APPEND_LOG_SCHEMA).parquet(f"{work}/log").createOrReplaceTempView(name)
     return f"{work}/log"
 
 
@@ -132,7 +138,7 @@ def compact_enriched_log(spark, data_dir):
     """Compact the append-only log into a new keyed folder: one row per key, by cluster."""
     log_path = run_append_log(spark, data_dir, _unique("enriched_log"))
     out = fresh_dir(spark, "compacted")
-    table.compact(spark.read.parquet(log_path), out)
+    table.compact(spark.read.schema(APPEND_LOG_SCHEMA).parquet(log_path), out)
     return table.read_docs(spark, out)
 
 
