@@ -108,3 +108,12 @@ def test_train_enrich_report_jobs_end_to_end(spark, small_dir, tmp_path, capsys)
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() > 0
     jobs.report(spark, table_path)
     assert "rows:" in capsys.readouterr().out
+
+
+def test_report_command_line(spark, small_dir, tmp_path, capsys):
+    from ridegrid.plans.keyed import enriched_log
+    table_path = str(tmp_path / "table")
+    enriched_log(spark, small_dir).write.partitionBy("cid").parquet(table_path)
+    jobs.main(["report", table_path])
+    out = capsys.readouterr().out
+    assert "rows:" in out and "cid" in out
