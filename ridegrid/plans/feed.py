@@ -136,7 +136,7 @@ def dirty_base_values(spark, data_dir):
     from ridegrid.plans import docs as docs_plans
     from ridegrid.plans import history as history_plans
     sources = [
-        history_plans.history(spark, data_dir).select(F.lit("history").alias("source"), "base"),
+        history_plans.history(spark, data_dir, ["base"]).select(F.lit("history").alias("source"), "base"),
         messages(spark, data_dir).select(F.lit("feed").alias("source"), "base"),
         docs_plans.docs(spark, data_dir).select(F.lit("docs").alias("source"), "base"),
     ]

@@ -29,8 +29,9 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed_lines(spark, table_path(data_dir, "trip_csv"))
 
 
-def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_trip_lines(lines(spark, data_dir))
+def history(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Typed history rows, one per landed line; ``columns`` narrows the typed columns kept."""
+    return read_trip_lines(lines(spark, data_dir), columns)
 
 
 def center_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +120,7 @@ def write_rejects(spark: SparkSession, data_dir: str, quarantine_path: str) -> D
 
 def history_distinct_bases(spark, data_dir):
     """Distinct base values as read (spellings kept apart; NULL is one value)."""
-    return reports.distinct_values(history(spark, data_dir), "base")
+    return reports.distinct_values(history(spark, data_dir, ["base"]), "base")
 
 
 HISTORY_DISTINCT_BASES_SQL = f"SELECT DISTINCT base FROM ({HISTORY_SQL})"

@@ -51,16 +51,17 @@ def _typed(lines: DataFrame) -> DataFrame:
     return parse_once(lines, parsed, ["file_name", "line_no", "text"])
 
 
-def read_trip_lines(lines: DataFrame) -> DataFrame:
+def read_trip_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Typed pickups ``(file_name, line_no, dt, lat, lon, base)``, one per landed line.
 
     Fields go by position; extra fields are ignored and missing ones are NULL.
     A bad field becomes NULL and never drops the row: times not in
     ``yyyy-MM-dd HH:mm:ss`` form, non-numeric coordinates, empty bases.
+    ``columns`` keeps only some typed columns (the line identity is always
+    kept), so the copy-removing shuffle carries no more than a job needs.
     """
-    return (_typed(data_lines(lines))
-            .select(*HISTORY_COLUMNS)
-            .distinct())
+    keep = ["file_name", "line_no", *(columns or HISTORY_COLUMNS[2:])]
+    return _typed(data_lines(lines)).select(*keep).distinct()
 
 
 def reject_reason(nfields, dt, lat, lon, base):
