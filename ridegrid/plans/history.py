@@ -206,7 +206,7 @@ SPLIT_HISTORY_SQL = f"SELECT file_name, line_no, {SPLIT_SQL} AS split FROM ({HIS
 
 def training_points(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     """Usable history points labelled ``split``."""
-    points = history_points(history(spark, data_dir))
+    points = history_points(history(spark, data_dir, ["lat", "lon"]))
     return clustering.with_split(points).where(F.col("split") == split)
 
 
@@ -252,7 +252,7 @@ SELECT model_id, count(*) AS points, sum(d2) AS cost FROM d GROUP BY model_id"""
 
 def cluster_spread(spark, data_dir, model_id: str = SCORING_MODEL):
     """Points, mean and largest distance from the centre per m1 cluster on the history."""
-    points = history_points(history(spark, data_dir))
+    points = history_points(history(spark, data_dir, ["lat", "lon"]))
     return clustering.cluster_spread(points, centers_of(spark, data_dir, model_id))
 
 
