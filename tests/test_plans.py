@@ -45,3 +45,15 @@ def test_hot_groups_are_reduced_before_the_shuffle(spark, small_dir):
 def test_centres_travel_as_literals_not_a_join(spark, small_dir):
     plan = _plan(keyed.enriched_table(spark, small_dir))
     assert "Join" not in plan and "CartesianProduct" not in plan
+
+
+def test_broadcast_join_form_equals_the_lookup(spark, small_dir):
+    from ridegrid.operators.enrich import assign_nearest, attach_centers, with_center_coordinates
+    from ridegrid.plans.history import centers_of
+    centers = centers_of(spark, small_dir, "m1")
+    assigned = assign_nearest(docs.docs(spark, small_dir).select("_id", "lat", "lon"), centers)
+    joined = attach_centers(assigned, centers.to_frame(spark), len(centers))
+    looked = with_center_coordinates(assigned, centers).where(F.col("cid").isNotNull())
+    cols = ["_id", "cid", "clat", "clon"]
+    assert sorted(joined.select(cols).collect()) == sorted(looked.select(cols).collect())
+    assert "BroadcastHashJoin" in _plan(joined)
