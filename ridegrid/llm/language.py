@@ -221,6 +221,5 @@ def keep_identified(spark: SparkSession, documents: DataFrame, data_dir: str) ->
     """The documents whose language is recognised: some letters, and one language above all others together."""
     model = fit(documents.where(~held_out(4, 2)), public_pieces())
     found = identify(spark, F.col("text"), model)
-    return (documents.select(*documents.columns, found.alias("language_found"))
-            .where((F.col("language_found.lang_pred") != UNKNOWN) & (F.col("language_found.score") > 0.5))
-            .drop("language_found"))
+    return (documents.select(F.struct(*documents.columns).alias("document"), found.alias("found"))
+            .where((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") > 0.5)).select("document.*"))

@@ -83,7 +83,8 @@ def mix_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> D
     sizes = stored(documents.groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("size")), "source-sizes")
     targets = stored(source_targets(sizes).withColumnRenamed("source", "of_source"), "source-targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    taken = documents.join(
-        targets.select("of_source", rate.alias("mix_rate")), F.col("source").eqNullSafe(F.col("of_source")))
-    repeats = F.array_repeat(F.lit(1), copies(F.col("mix_rate"), F.col("doc_id")))
-    return taken.select(*(taken[c] for c in documents.columns), F.explode(repeats).alias("mix_copy")).drop("mix_copy")
+    whole = documents.select(F.struct(*documents.columns).alias("document"))
+    taken = whole.join(targets.select("of_source", rate.alias("rate")),
+                       F.col("document.source").eqNullSafe(F.col("of_source")))
+    repeats = F.array_repeat(F.lit(1), copies(F.col("rate"), F.col("document.doc_id")))
+    return taken.select("document", F.explode(repeats)).select("document.*")
