@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from ridegrid.schemas import CENTER
 
-# More centres than this are refused: the literal expression grows with k.
-MAX_CENTERS = 4096
-
 
 @dataclass(frozen=True)
 class Centers:
@@ -32,8 +29,6 @@ class Centers:
         ids = [r[0] for r in self.rows]
         if len(set(ids)) != len(ids):
             raise ValueError("cluster ids must be unique within a model")
-        if len(self.rows) > MAX_CENTERS:
-            raise ValueError(f"a model may hold at most {MAX_CENTERS} centres")
 
     def __len__(self) -> int:
         return len(self.rows)
@@ -44,10 +39,8 @@ class Centers:
 
     @classmethod
     def from_frame(cls, centers: DataFrame) -> "Centers":
-        """Collect a ``(cid, clat, clon)`` frame, refusing one larger than MAX_CENTERS."""
-        rows = centers.select("cid", "clat", "clon").limit(MAX_CENTERS + 1).collect()
-        if len(rows) > MAX_CENTERS:
-            raise ValueError(f"a model may hold at most {MAX_CENTERS} centres")
+        """Collect a ``(cid, clat, clon)`` frame: one row per centre of a model."""
+        rows = centers.select("cid", "clat", "clon").collect()
         return cls.of((r["cid"], r["clat"], r["clon"]) for r in rows)
 
     @classmethod

@@ -34,7 +34,9 @@ def publish_time(rdt: Column) -> Column:
     """Timestamp encoded by a digits-only reverse timestamp, else NULL."""
     digits = rdt.rlike(r"^[0-9]+\z")
     millis = (F.lit(MAX_LONG).cast("decimal(20,0)") - rdt.try_cast("decimal(20,0)")).try_cast("long")
-    return F.when(digits, F.timestamp_millis(millis))
+    # Years 1 to 9999: other values are not times.
+    in_range = millis.between(-62135596800000, 253402300799999)
+    return F.when(digits & in_range, F.timestamp_millis(millis))
 
 
 def shortest_double_text(value: Column, max_digits: int = 17) -> Column:

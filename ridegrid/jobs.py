@@ -24,9 +24,9 @@ import argparse
 
 from pyspark.sql import functions as F
 
-from ridegrid.functions.geo import Centers
 from ridegrid.operators import clustering, lookups, reports
 from ridegrid.session import build_session, ensure_utc
+from ridegrid.plans.history import train_and_report
 from ridegrid.sources import table
 from ridegrid.sources.feed import read_topic_stream
 from ridegrid.sources.models import load_model_centers
@@ -35,22 +35,21 @@ from ridegrid.streaming import enrich_stream
 
 
 def train(spark, history_path: str, model_dir: str, landed: bool = False, k: int = 10, max_iter: int = 10):
-    """Fit and save the model; returns its centres ``(cid, clat, clon)``."""
+    """Fit and save the model, print the reports under it; returns its centres ``(cid, clat, clon)``."""
     if landed:
         rows = read_trip_lines(read_landed_lines(spark, history_path))
         train_rows = clustering.with_split(history_points(rows)).where(F.col("split") == "train")
     else:
         rows = read_trips_csv(spark, history_path)
         # Raw files carry no line numbers; a hash of the row's content gives a
-        # split that does not depend on partitioning or read order.
-        with_id = rows.withColumn("file_name", F.input_file_name()).withColumn(
+        # split that does not depend on paths, partitioning or read order.
+        with_id = rows.withColumn("file_name", F.lit("")).withColumn(
             "line_no", F.xxhash64("dt", "lat", "lon", "base"))
         train_rows = clustering.with_split(history_points(with_id)).where(F.col("split") == "train")
-    model = clustering.fit_kmeans(train_rows, k=k, max_iter=max_iter)
-    clustering.save_model(model, model_dir)
-    centers = Centers.from_model(model).to_frame(spark)
-    centers.show(k, truncate=False)
-    return centers
+    reports = train_and_report(train_rows, rows, model_dir, k=k, max_iter=max_iter).cache()
+    for name in ("cluster", "cluster_base", "hour_cluster", "hour"):
+        reports.where(F.col("report") == name).show(truncate=False)
+    return reports.where("report = 'cluster'").select("cid", "clat", "clon")
 
 
 def enrich(spark, topic: str, model_dir: str, table_path: str, checkpoint: str, quarantine: str | None = None,
@@ -58,8 +57,7 @@ def enrich(spark, topic: str, model_dir: str, table_path: str, checkpoint: str,
            available_now: bool = False):
     """Run the enrichment stream; with ``available_now`` it drains what is there and stops."""
     centers = load_model_centers(spark, model_dir)
-    per_trigger = max_per_trigger if fmt == "kafka" else 1
-    records = read_topic_stream(spark, topic, fmt=fmt, max_per_trigger=per_trigger, bootstrap_servers=servers)
+    records = read_topic_stream(spark, topic, fmt=fmt, max_per_trigger=max_per_trigger, bootstrap_servers=servers)
     queries = enrich_stream.start_enrichment(records, centers, table_path, checkpoint, quarantine,
                                              available_now=available_now)
     enrich_stream.run_to_end(queries)

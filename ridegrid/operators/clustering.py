@@ -10,6 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridegrid.session import next_version
 from ridegrid.functions.geo import (Centers, usable_point, center_coordinate, nearest_center_id, nearest_distance2,
                                     squared_distance)
 from ridegrid.operators.enrich import assign_with_center
@@ -58,10 +59,7 @@ def save_model(model, path: str) -> str:
     new model replaces the old one for every reader without deleting anything,
     and the old one stays readable until the new one is complete.
     """
-    from ridegrid.sources.models import model_versions
-    spark = SparkSession.getActiveSession()
-    found = model_versions(spark, path)
-    target = f"{path.rstrip('/')}/v={found[-1] + 1 if found else 0}"
+    target = next_version(SparkSession.getActiveSession(), path)
     model.write().save(target)
     return target
 
@@ -101,9 +99,10 @@ def cost_by_model(points: DataFrame, models: dict[str, Centers]) -> DataFrame:
     cols = [nearest_distance2(lat, lon, c).alias(f"_d{i}") for i, c in enumerate(models.values())]
     sums = points.select(*cols).agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(f"_d{i}").alias(f"_s{i}") for i in range(len(models))])
-    stack = ", ".join(f"'{mid}', _s{i}" for i, mid in enumerate(models))
-    return sums.selectExpr(f"stack({len(models)}, {stack}) as (model_id, cost)", "_n as points") \
-        .select("model_id", F.col("points").cast("long"), F.col("cost").cast("double"))
+    rows = F.array(*(F.struct(F.lit(mid).alias("model_id"), F.col(f"_s{i}").cast("double").alias("cost"))
+                     for i, mid in enumerate(models)))
+    return sums.select(F.explode(rows).alias("row"), "_n").select(
+        "row.model_id", F.col("_n").cast("long").alias("points"), "row.cost")
 
 
 def cluster_spread(points: DataFrame, centers: Centers) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegrid.functions.geo import (MAX_CENTERS, Centers, center_coordinate, nearest_center_id, squared_distance,
+from ridegrid.functions.geo import (Centers, center_coordinate, nearest_center_id, squared_distance,
                                     usable_point)
 from ridegrid.functions.keys import row_key
 from ridegrid.schemas import ENRICHED_COLUMNS
@@ -38,15 +38,15 @@ def assign_with_center(df: DataFrame, centers: Centers, lat: str = "lat", lon: s
     return scored.withColumn("d2", squared_distance(F.col(lat), F.col(lon), F.col("clat"), F.col("clon")))
 
 
-def attach_centers(df: DataFrame, centers: DataFrame, size_bound: int = MAX_CENTERS) -> DataFrame:
+def attach_centers(df: DataFrame, centers: DataFrame, size_bound: int = 100_000) -> DataFrame:
     """Inner equi-join on ``cid`` with the centre table; rows without a centre drop out.
 
-    The centre table is one row per cluster of a model, bounded by
-    ``size_bound``, so it is broadcast and the join never shuffles the pickups.
+    A centre table of up to ``size_bound`` rows is broadcast, so the pickups
+    are not shuffled; beyond that Spark chooses the join.
     """
-    if size_bound > MAX_CENTERS:
-        raise ValueError("centre tables larger than MAX_CENTERS are not broadcast")
-    return df.join(F.broadcast(centers.select("cid", "clat", "clon")), "cid", "inner")
+    centers = centers.select("cid", "clat", "clon")
+    small = centers.limit(size_bound + 1).count() <= size_bound
+    return df.join(F.broadcast(centers) if small else centers, "cid", "inner")
 
 
 def with_row_key(joined: DataFrame, tiebreak: str | None = None) -> DataFrame:

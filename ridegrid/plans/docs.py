@@ -154,21 +154,22 @@ SELECT CAST(day(dt AT TIME ZONE 'UTC') AS INTEGER) AS day, """ + ", ".join(
 FROM trip_docs WHERE dt IS NOT NULL GROUP BY 1"""
 
 
-def crosstab_cluster_by_base(spark, data_dir):
-    """Cluster by dispatch base, one column per stored base value; empty cells 0.
+def crosstab_cluster_by_base(spark, data_dir, columns: int = 100):
+    """Cluster by dispatch base, one column per canonical base spelling; empty cells 0.
 
-    The base values are discovered by a distinct aggregation first (bounded by
-    the number of distinct spellings), then the pivot runs as one aggregation.
+    The ``columns`` most frequent bases have their own column.  All others are counted in ``other_bases``
+    and pickups without a base in ``no_base``, so each row adds up to its cluster's pickups.
     """
-    d = docs(spark, data_dir)
-    bases = [r["base"] for r in d.select("base").where(F.col("base").isNotNull()).distinct()
-             .orderBy("base").limit(10001).collect()]
-    if len(bases) > 10000:
-        raise ValueError("too many distinct bases for a chart table")
-    grouped = d.where(F.col("base").isNotNull()).groupBy("cid").pivot("base", bases).agg(F.count(F.lit(1)))
-    positional = grouped.toDF("cid", *[f"_v{i}" for i in range(len(bases))])
-    return positional.select("cid", *[F.coalesce(F.col(f"_v{i}"), F.lit(0)).cast("long").alias(b)
-                                      for i, b in enumerate(bases)])
+    d = docs(spark, data_dir).select("cid", canonical_base(F.col("base")).alias("base"))
+    reserved = ["CID", "OTHER_BASES", "NO_BASE", ""]
+    top = (d.where(F.col("base").isNotNull() & ~F.col("base").isin(reserved)).groupBy("base").count()
+           .orderBy(F.desc("count"), "base").limit(columns).collect())
+    bases = sorted(r["base"] for r in top)
+    count = lambda which, name: F.count(F.when(which, F.lit(1))).alias(name)
+    return d.groupBy("cid").agg(
+        *(count(F.col("base") == base, base) for base in bases),
+        count(F.col("base").isNotNull() & ~F.col("base").isin(bases), "other_bases"),
+        count(F.col("base").isNull(), "no_base"))
 
 
 def canonical_base_cluster_counts(spark, data_dir):

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.functions.geo import Centers
+from ridegrid.functions.geo import Centers, usable_point
 from ridegrid.operators import clustering, lookups, reports
-from ridegrid.operators.enrich import assign_with_center
+from ridegrid.operators.enrich import assign_nearest, assign_with_center
 from ridegrid.sources.models import load_centers, model_centers, model_ids
 from ridegrid.sources.trips import (HISTORY_COLUMNS, history_points, read_landed_lines, read_trip_lines,
                                     trip_line_rejects)
@@ -219,6 +219,43 @@ def train_pickup_clusters(spark, data_dir, model_dir: str | None = None, k: int
     return Centers.from_model(model).to_frame(spark)
 
 
+def train_and_report(train: DataFrame, points: DataFrame, model_dir: str, k: int = 10, max_iter: int = 10) -> DataFrame:
+    """Fit and save a model, assign all ``points`` to it, and count them in four reports.
+
+    ``report, cid, clat, clon, base, hr, ct``: ``cluster`` has a row per centre, also without pickups;
+    ``cluster_base``, ``hour_cluster`` and ``hour`` have the groups that occur.  Each report comes most first.
+    """
+    spark = points.sparkSession
+    model = clustering.fit_kmeans(train, k=k, max_iter=max_iter)
+    clustering.save_model(model, model_dir)
+    centers = Centers.from_model(model)
+    usable = points.where(usable_point(F.col("lat"), F.col("lon")))
+    assigned = assign_nearest(usable, centers).select("cid", "base", F.hour("dt").alias("hr"))
+    # One pass over the points; the reports add up its groups.
+    counts = assigned.groupBy("cid", "base", "hr").agg(F.count(F.lit(1)).alias("ct"))
+    columns = {"report": "string", "cid": "int", "clat": "double", "clon": "double", "base": "string", "hr": "int",
+               "ct": "bigint"}
+
+    def shaped(name: str, rows: DataFrame) -> DataFrame:
+        named = rows.withColumn("report", F.lit(name))
+        return named.select(*((F.col(c) if c in named.columns else F.lit(None)).cast(t).alias(c)
+                              for c, t in columns.items()))
+
+    total = F.sum("ct").alias("ct")
+    per_center = (centers.to_frame(spark).join(counts.groupBy("cid").agg(total), "cid", "left")
+                  .withColumn("ct", F.coalesce("ct", F.lit(0))))
+    out = shaped("cluster", per_center)
+    for name, keys in (("cluster_base", ["cid", "base"]), ("hour_cluster", ["hr", "cid"]), ("hour", ["hr"])):
+        out = out.unionByName(shaped(name, counts.groupBy(*keys).agg(total)))
+    return out.orderBy("report", F.desc("ct"), "cid", "base", "hr")
+
+
+def train_and_report_history(spark, data_dir, model_dir: str | None = None):
+    """Train on the history's training split, save the model, and report all usable pickups under it."""
+    return train_and_report(training_points(spark, data_dir, "train"), history(spark, data_dir),
+                            model_dir or fresh_dir(spark, "kmeans-model"))
+
+
 def list_model_centers(spark, data_dir, model_id: str = SCORING_MODEL):
     """Centres of one saved model as a cluster dimension table."""
     return model_centers(center_sets(spark, data_dir), model_id)

@@ -1,9 +1,10 @@
 """Streaming jobs over the pickup topic.
 
 The topic's retained records (a dump of it) are replayed into a topic folder
-with at most 1,000 records per file and streamed one file per trigger, i.e.
-micro-batches of at most 1,000 records, from the earliest record, with model
-m1 loaded once at start.  A topic holds one record per position, so the
+and streamed from the earliest record, in micro-batches as large as what has
+arrived.  Jobs with a cap on records per batch land at most that many to a file
+and read one file per trigger.  All partitions of a replay arrive together, so
+no partition's event times run ahead of another's.  Streams use model m1 loaded once at start.  A topic holds one record per position, so the
 replay writes each dumped position once (a dump can repeat a record); the
 streams then keep no per-position state.  Each job drains the topic
 (``availableNow``) and returns its final table.  With a broker, pass ``fmt="kafka"`` to
@@ -26,7 +27,7 @@ from ridegrid.session import ensure_utc, fresh_dir
 from ridegrid.sources import table
 from ridegrid.sources.feed import distinct_records, read_topic_stream
 from ridegrid.streaming import enrich_stream, first_per_key, live_counts, state_partitions
-from ridegrid.streaming.sinks import write_topic_stream
+from ridegrid.streaming.sinks import write_topic_stream, write_updates
 from ridegrid.streaming.topic_folder import land_records
 
 
@@ -38,10 +39,11 @@ def _unique(name: str) -> str:
     return f"{name}_{uuid.uuid4().hex[:8]}"
 
 
-def replay_topic(spark: SparkSession, data_dir: str, folder: str | None = None) -> str:
+def replay_topic(spark: SparkSession, data_dir: str, folder: str | None = None,
+                 records_per_file: int | None = None) -> str:
     """Land the retained topic records in a topic folder; returns the folder."""
     folder = folder or fresh_dir(spark, "topic")
-    land_records(retained(spark, data_dir), folder, MAX_RECORDS_PER_BATCH)
+    land_records(retained(spark, data_dir), folder, records_per_file)
     return folder
 
 
@@ -50,19 +52,19 @@ def retained(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_records(envelopes(spark, data_dir))
 
 
-def topic_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The topic folder as a stream, one file (<= 1,000 records) per micro-batch."""
-    return read_topic_stream(spark, folder, fmt="parquet", max_per_trigger=1)
+def topic_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The topic folder as a stream; by default a micro-batch takes all that has arrived."""
+    return read_topic_stream(spark, folder, fmt="parquet", max_per_trigger=files_per_batch)
 
 
 def run_enrichment(spark: SparkSession, data_dir: str, work: str | None = None) -> tuple[str, str]:
     """Stream the whole topic into a fresh keyed table; returns (table path, quarantine path)."""
     ensure_utc(spark)
     work = work or fresh_dir(spark, "enrich")
-    topic = replay_topic(spark, data_dir, f"{work}/topic")
+    topic = replay_topic(spark, data_dir, f"{work}/topic", MAX_RECORDS_PER_BATCH)
     table_path, quarantine_path = f"{work}/table", f"{work}/quarantine"
     table.create_table(spark, table_path)
-    queries = enrich_stream.start_enrichment(topic_stream(spark, topic), centers_of(spark, data_dir, SCORING_MODEL),
+    queries = enrich_stream.start_enrichment(topic_stream(spark, topic, 1), centers_of(spark, data_dir, SCORING_MODEL),
                                              table_path, f"{work}/checkpoint", quarantine_path,
                                              available_now=True)
     enrich_stream.run_to_end(queries)
@@ -71,9 +73,14 @@ def run_enrichment(spark: SparkSession, data_dir: str, work: str | None = None)
 
 def quarantine_feed_messages(spark, data_dir):
     """Undecodable records with their reason, as the running enrichment stream quarantines them."""
-    _, quarantine_path = run_enrichment(spark, data_dir)
+    ensure_utc(spark)
+    work = fresh_dir(spark, "quarantine")
+    topic = replay_topic(spark, data_dir, f"{work}/topic")
+    rows = enrich_stream.quarantined_records(topic_stream(spark, topic))
+    enrich_stream.run_to_end(rows.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint")
+                             .option("path", f"{work}/out").trigger(availableNow=True).start())
     return spark.read.schema("partition int, offset bigint, timestamp timestamp, value string, reason string") \
-        .parquet(quarantine_path).select("partition", "offset", "value", "reason")
+        .parquet(f"{work}/out").select("partition", "offset", "value", "reason")
 
 
 def enrich_feed_to_table(spark, data_dir):
@@ -105,7 +112,7 @@ def enrich_restart_equivalence(spark, data_dir, stops: int = 3):
         if hi is not None:
             part = part.where(F.col("offset") <= hi)
         land_records(part, topic, MAX_RECORDS_PER_BATCH)
-        queries = enrich_stream.start_enrichment(topic_stream(spark, topic), centers, table_path,
+        queries = enrich_stream.start_enrichment(topic_stream(spark, topic, 1), centers, table_path,
                                                  f"{work}/checkpoint", f"{work}/quarantine", available_now=True)
         enrich_stream.run_to_end(queries)
     return table.read_table(spark, table_path)
@@ -115,15 +122,20 @@ APPEND_LOG_SCHEMA = ("partition int, offset bigint, _id string, dt timestamp, la
                      "cid int, clat double, clon double, timestamp timestamp")
 
 
-def run_append_log(spark: SparkSession, data_dir: str, name: str = "enriched_log") -> str:
-    """Stream the topic into an append-only enriched log, register it as ``name``; returns its folder."""
+def run_append_log(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Stream the topic into an append-only enriched log; returns its folder.
+
+    The log is the table ``name`` from before the first micro-batch on.  After ``refreshTable``, a query
+    sees all batches written so far.
+    """
     ensure_utc(spark)
     work = fresh_dir(spark, "append-log")
     topic = replay_topic(spark, data_dir, f"{work}/topic")
+    enrich_stream.register_log(spark, name, f"{work}/log", APPEND_LOG_SCHEMA)
     q = enrich_stream.start_append_log(topic_stream(spark, topic), centers_of(spark, data_dir, SCORING_MODEL),
-                                       f"{work}/log", f"{work}/checkpoint", table_name=None, available_now=True)
+                                       f"{work}/log", f"{work}/checkpoint", available_now=True)
     enrich_stream.run_to_end(q)
-    spark.read.schema(APPEND_LOG_SCHEMA).parquet(f"{work}/log").createOrReplaceTempView(name)
+    spark.catalog.refreshTable(name)
     return f"{work}/log"
 
 
@@ -194,17 +206,20 @@ def stream_ingest_per_minute(spark, data_dir):
 
 
 def stream_hourly_windows_watermarked(spark, data_dir):
-    """Closed one-hour windows per cluster; pickups over two hours late are not counted."""
+    """One-hour windows per cluster; pickups over two hours late are not counted.
+
+    A window is final once the watermark has passed it.  Windows still open when the topic has been read
+    are reported with what they have.
+    """
     ensure_utc(spark)
     work = fresh_dir(spark, "windows")
     topic = replay_topic(spark, data_dir, f"{work}/topic")
     windows = live_counts.hourly_windows(topic_stream(spark, topic), centers_of(spark, data_dir, SCORING_MODEL))
     with state_partitions(spark):
-        q = (windows.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{work}/checkpoint").option("path", f"{work}/out")
-             .trigger(availableNow=True).start())
+        q = write_updates(windows, f"{work}/out", f"{work}/checkpoint")
     enrich_stream.run_to_end(q)
-    return spark.read.schema("cid int, window_start timestamp, window_end timestamp, ct bigint").parquet(f"{work}/out")
+    updates = spark.read.schema("cid int, window_start timestamp, window_end timestamp, ct bigint").parquet(f"{work}/out")
+    return updates.groupBy("cid", "window_start", "window_end").agg(F.max("ct").alias("ct"))
 
 
 def stream_dedup_keys(spark, data_dir):
@@ -214,9 +229,7 @@ def stream_dedup_keys(spark, data_dir):
     topic = replay_topic(spark, data_dir, f"{work}/topic")
     firsts = first_per_key.first_per_key(topic_stream(spark, topic), centers_of(spark, data_dir, SCORING_MODEL))
     with state_partitions(spark):
-        q = (firsts.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{work}/checkpoint").option("path", f"{work}/out")
-             .trigger(availableNow=True).start())
+        q = write_updates(firsts, f"{work}/out", f"{work}/checkpoint")
     enrich_stream.run_to_end(q)
     emitted = spark.read.schema(first_per_key.OUTPUT_SCHEMA).parquet(f"{work}/out")
     cols = ["partition", "offset", *[c for c in ENRICHED_COLUMNS if c != "_id"]]

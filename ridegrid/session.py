@@ -76,6 +76,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def versions(spark: SparkSession, path: str, written: str | None = None) -> list[int]:
+    """Numbers of the folders ``<path>/v=<n>``; with ``written``, of those that hold this file."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    folders = [s.getPath() for s in fs.listStatus(root)]
+    return sorted(int(f.getName()[2:]) for f in folders if f.getName().startswith("v=") and f.getName()[2:].isdigit()
+                  and (written is None or fs.exists(hadoop.Path(f, written))))
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """Folder for a new version; a number left by a write that failed is not used again."""
+    return f"{path.rstrip('/')}/v={max(versions(spark, path), default=-1) + 1}"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named table inside a data folder of ``<name>.parquet`` tables."""
     return os.path.join(data_dir, f"{name}.parquet")

@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 
 def export_by_time(scored: DataFrame) -> DataFrame:
-    """Scored pickups ``dt, lat, lon, base, cid`` in ascending time (NULL first)."""
-    return scored.select("dt", "lat", "lon", "base", "cid").orderBy(F.col("dt").asc_nulls_first())
+    """Scored pickups ``dt, lat, lon, base, cid`` in ascending time (NULL first).
+
+    The other columns order pickups of one time, so that many without a time are spread over tasks.
+    """
+    return scored.select("dt", "lat", "lon", "base", "cid").orderBy(
+        F.col("dt").asc_nulls_first(), "lat", "lon", "base", "cid")
 
 
 def write_json(df: DataFrame, path: str, single_file: bool = False) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.functions.geo import Centers
+from ridegrid.session import versions
 
 
 def model_centers(center_sets: DataFrame, model_id: str) -> DataFrame:
@@ -26,29 +27,16 @@ def load_centers(center_sets: DataFrame, model_id: str) -> Centers:
     return centers
 
 
-def model_ids(center_sets: DataFrame, limit: int = 1024) -> list[str]:
+def model_ids(center_sets: DataFrame) -> list[str]:
     """Ids of the saved models, oldest first (by ``trained_at``)."""
     rows = (center_sets.groupBy("model_id").agg(F.min("trained_at").alias("t"))
-            .orderBy("t", "model_id").limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} saved models")
+            .orderBy("t", "model_id").collect())
     return [r["model_id"] for r in rows]
 
 
 def model_versions(spark: SparkSession, model_dir: str) -> list[int]:
-    """Complete model versions ``<model_dir>/v=<n>`` (those whose metadata was written)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(model_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "metadata/_SUCCESS")):
-                found.append(int(name[2:]))
-    return sorted(found)
+    """Complete model versions ``<model_dir>/v=<n>``: the centres are the last part to be written."""
+    return versions(spark, model_dir, "data/_SUCCESS")
 
 
 def load_model(spark: SparkSession, model_dir: str):

@@ -11,7 +11,7 @@ Readers keep the latest row per key (``sources.table.read_table``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -71,6 +71,13 @@ def start_enrichment(records: DataFrame, centers: Centers, table_path: str, chec
     return queries
 
 
+def register_log(spark: SparkSession, name: str, path: str, schema: str) -> None:
+    """Make the folder of an append-only log a table that can be queried while the log grows."""
+    columns = spark.createDataFrame([], schema)
+    columns.write.parquet(path)
+    spark.catalog.createTable(name, path=path, source="parquet", schema=columns.schema)
+
+
 def start_append_log(records: DataFrame, centers: Centers, log_path: str, checkpoint_dir: str,
                      table_name: str | None = None, available_now: bool = False,
                      repeats_within: str | None = None) -> StreamingQuery:
@@ -88,8 +95,14 @@ def start_append_log(records: DataFrame, centers: Centers, log_path: str, checkp
 
 
 def run_to_end(queries) -> None:
-    """Wait for ``availableNow`` queries to drain their input."""
-    for q in (queries if isinstance(queries, list) else [queries]):
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+    """Wait until all queries have ended; if one fails, stop the others and raise its error."""
+    queries = queries if isinstance(queries, list) else [queries]
+    while running := [q for q in queries if q.isActive]:
+        if any(q.exception() is not None for q in queries):
+            break
+        running[0].awaitTermination(1)
+    failed = [q.exception() for q in queries if q.exception() is not None]
+    if failed:
+        for q in queries:
+            q.stop()
+        raise failed[0]

@@ -1,24 +1,13 @@
 """Pass each row key through the stream once.
 
-A custom stateful operator (``applyInPandasWithState``) keyed by ``_id``
-keeps the earliest record seen for the key, ordered by (timestamp,
-partition, offset).  A record is emitted only when its key is new, or when it
-is earlier than the one already passed (records of different partitions can
-arrive out of order).  The state lives in the checkpointed state store, so
-the set of seen keys survives restarts.  Readers keep the earliest emitted row
-per key, which is usually the only one.
+The state holds the earliest record of each key by (timestamp, partition, offset), as a built-in streaming
+minimum.  A micro-batch emits the keys that it has touched; readers keep the earliest row of each.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState
+from pyspark.sql import functions as F
 
 from ridegrid.functions.geo import Centers
 from ridegrid.schemas import ENRICHED_COLUMNS
@@ -26,29 +15,13 @@ from ridegrid.streaming.enrich_stream import enriched_records
 
 OUTPUT_SCHEMA = ("partition int, offset bigint, _id string, dt timestamp, lat double, lon double, base string, "
                  "cid int, clat double, clon double, timestamp timestamp")
-STATE_SCHEMA = "ts bigint, partition int, offset bigint"
 OUTPUT_COLUMNS = ["partition", "offset", *ENRICHED_COLUMNS, "timestamp"]
 
-# Ship the state function by value so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _first_of_key(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    parts = list(batches)
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    stamps = rows["timestamp"].array
-    parts_col, offsets = rows["partition"].array, rows["offset"].array
-    order = [(pd.Timestamp(stamps[i]).value, int(parts_col[i]), int(offsets[i])) for i in range(len(rows))]
-    best = min(range(len(rows)), key=order.__getitem__)
-    candidate = order[best]
-    if state.exists and candidate >= tuple(int(v) for v in state.get):
-        return
-    state.update(candidate)
-    yield rows.iloc[[best]][OUTPUT_COLUMNS]
-
 
 def first_per_key(records: DataFrame, centers: Centers) -> DataFrame:
-    """Streaming rows that first introduce (or move earlier) each row key."""
-    enriched = enriched_records(records, centers).select(*OUTPUT_COLUMNS)
-    return enriched.groupBy("_id").applyInPandasWithState(
-        _first_of_key, OUTPUT_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
+    """The earliest record of each row key so far, for the update output mode."""
+    order = ["timestamp", "partition", "offset"]
+    rest = [c for c in OUTPUT_COLUMNS if c not in (*order, "_id")]
+    enriched = enriched_records(records, centers)
+    return enriched.groupBy("_id").agg(F.min(F.struct(*order, *rest)).alias("first")).select(
+        *(F.col(c) if c == "_id" else F.col(f"first.{c}") for c in OUTPUT_COLUMNS))

@@ -15,7 +15,7 @@ from ridegrid.schemas import ENVELOPE
 
 
 def write_messages(messages: DataFrame, folder: str, topic: str = "pickups",
-                   records_per_file: int = 1000) -> None:
+                   records_per_file: int | None = None) -> None:
     """Publish ``(n, publish_ms, value)`` messages as keyless records of one partition.
 
     ``n`` is the message's position (its offset) and ``publish_ms`` the
@@ -33,8 +33,8 @@ def write_messages(messages: DataFrame, folder: str, topic: str = "pickups",
     land_records(envelopes, folder, records_per_file)
 
 
-def land_records(envelopes: DataFrame, folder: str, records_per_file: int = 1000) -> None:
-    """Append envelope rows to a topic folder, at most ``records_per_file`` per file.
+def land_records(envelopes: DataFrame, folder: str, records_per_file: int | None = None) -> None:
+    """Append envelope rows to a topic folder, at most ``records_per_file`` per file if given.
 
     Rows are range-partitioned by position so each file holds a run of
     consecutive offsets of one partition, as a broker's fetch would.
@@ -42,4 +42,4 @@ def land_records(envelopes: DataFrame, folder: str, records_per_file: int = 1000
     rows = envelopes.select([F.col(f.name).cast(f.dataType) for f in ENVELOPE.fields])
     (rows.repartitionByRange("partition", "offset")
      .sortWithinPartitions("partition", "offset")
-     .write.mode("append").option("maxRecordsPerFile", records_per_file).parquet(folder))
+     .write.mode("append").option("maxRecordsPerFile", records_per_file or 0).parquet(folder))

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from ridegrid import jobs
 from ridegrid.functions.sql import register, register_sql_functions
+from ridegrid.functions.keys import publish_time
 from ridegrid.plans import feed, streams
+from ridegrid.session import fresh_dir
 from ridegrid.sources import table
 from ridegrid.sources.feed import read_feed
 from ridegrid.sources.trips import read_trips_csv
@@ -117,3 +119,18 @@ def test_report_command_line(spark, small_dir, tmp_path, capsys):
     jobs.main(["report", table_path])
     out = capsys.readouterr().out
     assert "rows:" in out and "cid" in out
+
+
+def test_versions_go_on_after_a_write_that_failed(spark):
+    rows = spark.createDataFrame([("0_1", 1.0, 0), ("1_2", 2.0, 1)], "_id string, lat double, cid int")
+    path = fresh_dir(spark, "versions")
+    first = table.write_version(spark, rows, path)
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/v=1")
+    assert (first[-3:], table.current_version(spark, path)) == ("v=0", 0)
+    assert table.write_version(spark, rows, path)[-3:] == "v=2" and table.current_version(spark, path) == 2
+
+
+def test_publish_time_of_short_numbers_is_null(spark):
+    keys = spark.createDataFrame([("12",), ("9223370258969574907",), ("x",)], "rdt string")
+    times = [r[0] for r in keys.select(publish_time(F.col("rdt"))).collect()]
+    assert times[0] is None and times[1] is not None and times[2] is None

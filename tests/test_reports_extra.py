@@ -41,13 +41,14 @@ def test_approx_quantiles_are_actual_values_near_the_rank(spark, mid_dir):
 
 def test_crosstab_by_base_matches_counts(spark, small_dir):
     rows = _docs(spark, small_dir)
-    want = Counter((r.cid, r.base) for r in rows if r.base is not None)
-    table = docs.crosstab_cluster_by_base(spark, small_dir)
-    bases = table.columns[1:]
-    for r in table.collect():
-        for b in bases:
-            assert r[b] == want.get((r.cid, b), 0)
-    assert sum(want.values()) == sum(sum(r[b] for b in bases) for r in table.collect())
+    want = Counter((r.cid, "no_base" if r.base is None else r.base.strip().replace('"', "").upper()) for r in rows)
+    folder = fresh_dir(spark, "crosstab")
+    docs.crosstab_cluster_by_base(spark, small_dir).write.parquet(folder)
+    table = spark.read.parquet(folder).collect()
+    assert {(r.cid, b): n for r in table for b, n in r.asDict().items() if b != "cid" and n} == dict(want)
+    few = docs.crosstab_cluster_by_base(spark, small_dir, columns=2)
+    assert len(few.columns) == 5
+    assert sum(sum(r[1:]) for r in few.collect()) == len(rows)
 
 
 def test_trip_table_reports_bundle(spark, small_dir):
@@ -73,7 +74,7 @@ def test_watermarked_windows_drop_only_late_pickups(spark, small_dir):
         msg = f"{t},41.8838,-87.6423,Q1,{9223370258969574907 - i}".encode()
         land_records(spark.createDataFrame([(None, msg, "pickups", 0, i, dt.datetime(2026, 5, 4, 9, 0, i), 0)],
                                            schema), f"{work}/topic", 1)
-    windows = live_counts.hourly_windows(streams.topic_stream(spark, f"{work}/topic"), centers)
+    windows = live_counts.hourly_windows(streams.topic_stream(spark, f"{work}/topic", 1), centers)
     q = (windows.writeStream.format("parquet").option("path", f"{work}/out")
          .option("checkpointLocation", f"{work}/ck").trigger(availableNow=True).start())
     enrich_stream.run_to_end(q)

@@ -9,6 +9,7 @@ from ridegrid.plans.history import centers_of
 from ridegrid.session import fresh_dir
 from ridegrid.sources import table
 from ridegrid.streaming import enrich_stream, first_per_key, live_counts
+from ridegrid.streaming.sinks import write_updates
 from ridegrid.streaming.topic_folder import land_records
 from tests.helpers import rows_of
 
@@ -83,9 +84,8 @@ def test_first_per_key_keeps_earliest_even_when_it_arrives_late(spark, small_dir
     for step in range(2):
         if step == 1:
             land_records(spark.createDataFrame(rows[1:], schema), f"{work}/topic", 1000)
-        q = (first_per_key.first_per_key(streams.topic_stream(spark, f"{work}/topic"), centers).writeStream
-             .format("parquet").option("path", f"{work}/out").option("checkpointLocation", f"{work}/ck")
-             .trigger(availableNow=True).start())
+        q = write_updates(first_per_key.first_per_key(streams.topic_stream(spark, f"{work}/topic"), centers),
+                          f"{work}/out", f"{work}/ck")
         enrich_stream.run_to_end(q)
     emitted = spark.read.schema(first_per_key.OUTPUT_SCHEMA).parquet(f"{work}/out")
     assert emitted.count() == 2
@@ -125,3 +125,19 @@ def test_sql_decoder_runs_on_a_stream_into_a_memory_table(spark, small_dir):
     got = spark.table("sql_stream_rows").select("partition", "offset", "dt", "lat", "lon", "base", "rdt")
     want = feed.decode_feed_messages(spark, small_dir).drop("timestamp")
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_log_can_be_queried_between_batches(spark, small_dir):
+    work, name = fresh_dir(spark, "live-log"), "live_log_between_batches"
+    records, centers = streams.retained(spark, small_dir), centers_of(spark, small_dir, "m1")
+    enrich_stream.register_log(spark, name, f"{work}/log", streams.APPEND_LOG_SCHEMA)
+    assert spark.table(name).count() == 0
+    seen = []
+    for part in ("offset % 2 = 0", "offset % 2 = 1"):
+        land_records(records.where(part), f"{work}/topic")
+        enrich_stream.run_to_end(enrich_stream.start_append_log(
+            streams.topic_stream(spark, f"{work}/topic"), centers, f"{work}/log", f"{work}/ck", available_now=True))
+        spark.catalog.refreshTable(name)
+        seen.append(spark.table(name).count())
+    assert 0 < seen[0] < seen[1] == keyed.enriched_log(spark, small_dir).distinct().count()
+    spark.sql(f"DROP TABLE {name}")

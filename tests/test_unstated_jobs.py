@@ -4,8 +4,11 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from ridegrid.plans import keyed, streams
+from ridegrid.plans import history, keyed, streams
 from ridegrid.plans.docs import docs
+from ridegrid.session import fresh_dir
+from ridegrid.sources.models import load_model_centers
+from ridegrid.sources.trips import history_points
 
 
 def test_notebook_charts_count_the_enriched_records(spark, small_dir):
@@ -24,16 +27,38 @@ def test_notebook_charts_count_the_enriched_records(spark, small_dir):
         assert got == dict(expected), chart
 
 
-def test_watermarked_windows_never_overcount_and_are_closed(spark, small_dir):
-    windows = streams.stream_hourly_windows_watermarked(spark, small_dir).collect()
-    log = keyed.enriched_log(spark, small_dir).where(F.col("dt").isNotNull()) \
-        .select("cid", F.date_trunc("hour", "dt").alias("start")).collect()
-    full = Counter((r.cid, r.start) for r in log)
-    assert windows
-    assert len({(w.cid, w.window_start) for w in windows}) == len(windows)
-    for w in windows:
-        assert 0 < w.ct <= full[(w.cid, w.window_start)]
-        assert (w.window_end - w.window_start).total_seconds() == 3600
+def test_watermarked_windows_count_every_timed_pickup(spark, mid_dir):
+    """All partitions of the topic arrive together, so no pickup is late."""
+    windows = streams.stream_hourly_windows_watermarked(spark, mid_dir).collect()
+    log = keyed.enriched_log(spark, mid_dir).where(F.col("dt").isNotNull()).select(
+        "partition", "offset", "cid", F.date_trunc("hour", "dt").alias("start")).distinct().collect()
+    assert len({r.partition for r in log}) > 1
+    assert {(w.cid, w.window_start): w.ct for w in windows} == dict(Counter((r.cid, r.start) for r in log))
+    assert all((w.window_end - w.window_start).total_seconds() == 3600 for w in windows)
+
+
+def test_topic_keys_against_the_table(spark, small_dir):
+    topic = {(r._id, r.cid) for r in keyed.enriched_log(spark, small_dir).collect()}
+    stored = {r._id: r.cid for r in docs(spark, small_dir).collect()}
+    stored_rdt = {k.split("_", 1)[1] for k in stored}
+    want = {}
+    for cid in {c for _, c in topic} | set(stored.values()):
+        keys = {k for k, c in topic if c == cid}
+        held = keys & set(stored)
+        moved = {k for k in keys - held if k.split("_", 1)[1] in stored_rdt}
+        want[cid] = (sum(c == cid for c in stored.values()), len(keys), len(held), len(moved), len(keys - held - moved))
+    assert {r.cid: tuple(r[1:]) for r in keyed.reconcile_topic_with_table(spark, small_dir).collect()} == want
+
+
+def test_training_reports_follow_the_saved_model(spark, small_dir):
+    folder = fresh_dir(spark, "model")
+    rows = history.train_and_report_history(spark, small_dir, folder).collect()
+    assert load_model_centers(spark, folder).rows == tuple(sorted((r.cid, r.clat, r.clon) for r in rows if r.report == "cluster"))
+    points = history_points(history.history(spark, small_dir)).collect()
+    by = {name: {(r.cid, r.base, r.hr): r.ct for r in rows if r.report == name}
+          for name in ("cluster", "cluster_base", "hour_cluster", "hour")}
+    assert {sum(c.values()) for c in by.values()} == {len(points)}
+    assert by["hour"] == dict(Counter((None, None, p.dt and p.dt.hour) for p in points))
 
 
 def test_retrained_keys_follow_the_new_model(spark, small_dir):
