@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 #: Distinct strings that a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 
 def text_slices(texts: Iterable[str | None], most: int = SLICE_CHARS) -> Iterator[list[str | None]]:
