@@ -157,6 +157,23 @@ def test_passages_in_two_places_are_found(documents):
     assert passages.without_words("a b  c\nd", [(1, 2)]) == "a\nd"
 
 
+def test_centres_are_the_least_of_every_stretch():
+    for stretch in range(2, 8):
+        counts = RANDOM.integers(-3, 12, 6)
+        starts = np.cumsum(np.maximum(counts, 0) + 2) - np.maximum(counts, 0)
+        values = RANDOM.permutation(200).astype(np.uint64)
+        least = {int(s + k + np.argmin(values[s + k:s + min(k + stretch, n)]))
+                 for s, n in zip(starts, counts) if n > 0 for k in range(max(n - stretch, 0) + 1)}
+        assert passages.centres(values, starts, counts, stretch).tolist() == sorted(least)
+
+
+@pytest.mark.parametrize("passage", [prose(50, 6), "word " * 50], ids=["prose", "run of one word"])
+def test_any_fifty_words_hold_a_paragraph_wherever_they_stand(passage):
+    texts = [prose(n, 100 + n) + " " + passage + " " + prose(60 - n, 300 + n) for n in range(1, 60)]
+    found = passages.paragraphs(texts, np.arange(len(texts)))
+    assert found.groupby("digest")["doc_id"].nunique().max() == len(texts)
+
+
 def test_scores_against_plain_counts(documents):
     found = by_id(scoring.score_texts(documents, documents.where("doc_id < 9")))
     words = {r["doc_id"]: [*(r["text"] or "").lower().split(), ""] for r in documents.collect()}
