@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_BITS = 16
+#: Ranges, at most, that the blocks of one order are dealt to when their counts are summed up.
+RANGES = 1000
 
 
 def _block(position: Column, block_bits: int) -> Column:
@@ -62,13 +64,23 @@ def row_numbers(df: DataFrame, order: list[str], block_key: Column, out: str = "
     """Dense 0-based position of each row in the global order ``order``.
 
     ``block_key`` must be monotone in ``order`` (e.g. ``(file_name, line_no >> 16)``
-    as a struct); rows of one block are numbered by a bounded window, and
-    block offsets come from a prefix sum over the per-block counts.
+    as a struct); rows of one block are numbered by a bounded window.  A block
+    starts after the rows of earlier blocks in its range of blocks, and after
+    those of all earlier ranges.  Ranges are parted by some of the blocks, picked
+    by hash, so many small files spread over tasks as well.
     """
     blocked = df.withColumn("_blk", block_key)
     counts = blocked.groupBy("_blk").agg(F.count(F.lit(1)).alias("_cnt"))
-    prefix = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_base", F.coalesce(F.sum("_cnt").over(prefix), F.lit(0))).drop("_cnt")
+    parting = (counts.select("_blk").orderBy(F.xxhash64("_blk"), "_blk").limit(RANGES - 1)
+               .agg(F.collect_list("_blk")).scalar())
+    ranged = counts.withColumn("_parting", parting).select("_blk", "_cnt", F.size(
+        F.filter("_parting", lambda first: first <= F.col("_blk"))).alias("_range"))
+    totals = (ranged.groupBy("_range").agg(F.sum("_cnt").alias("_total"))
+              .agg(F.collect_list(F.struct("_range", "_total"))).scalar())
+    earlier = F.aggregate("_totals", F.lit(0).cast("long"), lambda before, total: before + F.when(
+        total["_range"] < F.col("_range"), total["_total"]).otherwise(0))
+    prefix = Window.partitionBy("_range").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.withColumn("_totals", totals).select("_blk", (earlier + F.coalesce(F.sum("_cnt").over(prefix), F.lit(0))).alias("_base"))
     inner = Window.partitionBy("_blk").orderBy(*order)
     numbered = blocked.withColumn("_in", F.row_number().over(inner) - 1)
     return (numbered.join(offsets, "_blk", "left")

@@ -46,6 +46,14 @@ def test_row_numbers_are_dense_in_order(spark):
     assert [got[k] for k in sorted(rows)] == list(range(len(rows)))
 
 
+def test_row_numbers_over_many_small_files(spark, monkeypatch):
+    monkeypatch.setattr("ridegrid.operators.ordered.RANGES", 7)
+    rows = [(f"f{f:03}", n) for f in range(300) for n in range(f % 4)]
+    df = spark.createDataFrame(rows, "file string, line bigint")
+    numbered = row_numbers(df, ["file", "line"], F.struct("file", F.shiftright("line", 1)))
+    assert [r.n for r in sorted(numbered.collect())] == list(range(len(rows)))
+
+
 def test_scans_tolerate_repeated_positions(spark):
     rows = [(0, 1, 5), (0, 2, 9), (0, 2, 9), (0, 4, 1), (0, 7, 3), (0, 7, 3)]
     df = spark.createDataFrame(rows, "p int, o bigint, v bigint")
