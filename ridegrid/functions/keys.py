@@ -42,12 +42,16 @@ def publish_time(rdt: Column) -> Column:
 def shortest_double_text(value: Column, max_digits: int = 17) -> Column:
     """Shortest fixed-point text that reads back as the same double (41.875 for 41.8750).
 
-    Tries 1, 2, ... fraction digits and keeps the first that round-trips; all
-    evaluation stays in the JVM.
+    Tries 1, 2, ... fraction digits and keeps the first that round-trips.  Values that need more are tiny: the
+    digits of their scientific form follow the zeros that its exponent counts.
     """
     branches = F.when(value.isNull(), F.lit(None).cast("string"))
     branches = branches.when(F.isnan(value), F.lit("NaN"))
     for digits in range(1, max_digits + 1):
         text = F.format_string(f"%.{digits}f", value)
         branches = branches.when(text.cast("double") == value, text)
-    return branches.otherwise(value.cast("string"))
+    scientific = value.cast("string")
+    digits = F.regexp_replace(F.substring_index(scientific, "E-", 1), r"^-|\.0$|\.", "")
+    zeros = F.repeat(F.lit("0"), F.substring_index(scientific, "E-", -1).try_cast("int") - 1)
+    fixed = F.concat(F.when(value < 0, "-").otherwise(""), F.lit("0."), zeros, digits)
+    return branches.otherwise(F.when(scientific.contains("E-"), fixed).otherwise(scientific))

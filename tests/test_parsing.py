@@ -142,12 +142,13 @@ def test_publish_time_decodes_reverse_timestamp(spark):
 
 
 def test_shortest_double_text(spark):
-    values = [41.8750, 41.0, -87.6231, 41.889612, 0.1 + 0.2, 1e-4]
+    values = [41.8750, 41.0, -87.6231, 41.889612, 0.1 + 0.2, 1e-4, 1e-20, -1.25e-19, 0.0012345678901234567, 1e22]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r.t for r in df.select(shortest_double_text(F.col("v")).alias("t")).collect()]
     for v, text in zip(values, got):
-        assert float(text) == v
+        assert float(text) == v and "E" not in text
     assert got[0] == "41.875" and got[1] == "41.0" and got[4] == "0.30000000000000004"
+    assert got[6] == "0." + "0" * 19 + "1" and got[7] == "-0." + "0" * 18 + "125"
 
 
 def test_canonical_bases(spark):
