@@ -6,6 +6,10 @@ Euclidean.  Only centres ever travel to the driver (k rows per iteration).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,26 +68,47 @@ def save_model(model, path: str) -> str:
     return target
 
 
+def nearest_sums(points: DataFrame, centers: Centers) -> list:
+    """``cid, points, lat, lon`` per centre that has points: how many are nearest to it, and their coordinate sums.
+
+    The centres go to the tasks as data and each batch of points is reduced there, so steps with other centres
+    share one compiled plan.  Ties go to the lower cid; coordinates must be neither NULL nor NaN.
+    """
+    cids, clat, clon = (np.array(column) for column in zip(*centers.rows, strict=True))
+
+    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            lat, lon = batch["lat"].to_numpy(), batch["lon"].to_numpy()
+            least, nearest = np.full(len(batch), np.inf), np.zeros(len(batch), np.int64)
+            for i in range(len(cids)):
+                dlat, dlon = lat - clat[i], lon - clon[i]
+                distance = dlat * dlat + dlon * dlon
+                closer = distance < least
+                least[closer], nearest[closer] = distance[closer], i
+            yield pd.DataFrame({"cid": cids, "points": np.bincount(nearest, minlength=len(cids)),
+                                "lat": np.bincount(nearest, lat, len(cids)),
+                                "lon": np.bincount(nearest, lon, len(cids))})
+
+    return (points.mapInPandas(reduce, "cid int, points long, lat double, lon double").where("points > 0")
+            .groupBy("cid").agg(F.sum("points").alias("points"), F.sum("lat").alias("lat"), F.sum("lon").alias("lon"))
+            .collect())
+
+
 def lloyd_refine(points: DataFrame, start: Centers, iterations: int = 10) -> tuple[Centers, DataFrame]:
     """Exactly ``iterations`` Lloyd steps from ``start``; empty clusters keep their centre.
 
-    Each step is one distributed aggregation (sum and count per cluster after a
-    partial aggregate); only the k new centres come back to the driver.
+    Each step is one distributed aggregation; only a sum per centre comes back to the driver.
     Returns the final centres and the per-cluster point counts under them.
     """
-    data = points.select("lat", "lon").persist(StorageLevel.MEMORY_AND_DISK)
+    data = (points.select("lat", "lon").where(usable_point(F.col("lat"), F.col("lon")))
+            .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         centers = start
         for _ in range(iterations):
-            stats = (assign_with_center(data, centers)
-                     .groupBy("cid").agg(F.avg("lat").alias("mlat"), F.avg("lon").alias("mlon"))
-                     .collect())
-            moved = {r["cid"]: (r["mlat"], r["mlon"]) for r in stats if r["cid"] is not None}
+            moved = {r["cid"]: (r["lat"] / r["points"], r["lon"] / r["points"]) for r in nearest_sums(data, centers)}
             centers = Centers.of((cid, *moved.get(cid, (clat, clon))) for cid, clat, clon in centers.rows)
-        counts = {r["cid"]: r["points"] for r in
-                  assign_with_center(data, centers).groupBy("cid").agg(F.count(F.lit(1)).alias("points"))
-                  .collect() if r["cid"] is not None}
-        rows = [(cid, clat, clon, int(counts.get(cid, 0))) for cid, clat, clon in centers.rows]
+        counts = {r["cid"]: r["points"] for r in nearest_sums(data, centers)}
+        rows = [(*center, counts.get(center[0], 0)) for center in centers.rows]
         result = points.sparkSession.createDataFrame(rows, "cid int, clat double, clon double, points bigint")
     finally:
         data.unpersist()
