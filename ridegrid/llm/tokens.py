@@ -13,6 +13,7 @@ import os
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,14 +146,23 @@ def token_digests(spark: SparkSession, text: Column, path: str) -> Column:
     return digests(text)
 
 
+def id_lists(pairs: BytePairs, texts: pa.Array) -> pa.Array:
+    """Ids of each text; only a slice of the texts is held as Python strings, and no text's ids as an object."""
+    flat, lengths = bytearray(), [0]
+    for part in text_slices(text.as_py() for text in texts):
+        for found in pairs.encode(part):
+            flat += found
+            lengths.append(len(found) // 4)
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(np.frombuffer(flat, "<i4")))
+
+
 def token_ids(spark: SparkSession, text: Column, path: str) -> Column:
     """Ids of each text as an array; null counts as empty."""
     shared = spark.sparkContext.broadcast(BytePairs.from_file(path))
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.frombuffer(x, "<i4") for part in text_slices(texts) for x in shared.value.encode(part)],
-                         dtype=object)
+    @F.arrow_udf("array<int>")
+    def ids(texts: pa.Array) -> pa.Array:
+        return id_lists(shared.value, texts)
 
     return ids(text)
 
