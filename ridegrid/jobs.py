@@ -41,11 +41,7 @@ def train(spark, history_path: str, model_dir: str, landed: bool = False, k: int
         train_rows = clustering.with_split(history_points(rows)).where(F.col("split") == "train")
     else:
         rows = read_trips_csv(spark, history_path)
-        # Raw files carry no line numbers; a hash of the row's content gives a
-        # split that does not depend on paths, partitioning or read order.
-        with_id = rows.withColumn("file_name", F.lit("")).withColumn(
-            "line_no", F.xxhash64("dt", "lat", "lon", "base"))
-        train_rows = clustering.with_split(history_points(with_id)).where(F.col("split") == "train")
+        train_rows = clustering.with_value_split(history_points(rows)).where(F.col("split") == "train")
     reports = train_and_report(train_rows, rows, model_dir, k=k, max_iter=max_iter).cache()
     for name in ("cluster", "cluster_base", "hour_cluster", "hour"):
         reports.where(F.col("report") == name).show(truncate=False)

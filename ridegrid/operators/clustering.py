@@ -38,6 +38,12 @@ def with_split(history: DataFrame, seed: int = SPLIT_SEED, train_percent: int =
     return history.withColumn("split", split_label(seed=seed, train_percent=train_percent))
 
 
+def with_value_split(points: DataFrame) -> DataFrame:
+    """Split rows that have no line identity by a hash of their own values; equal rows share a side."""
+    named = points.select("*", F.lit("").alias("file_name"), F.xxhash64("dt", "lat", "lon", "base").alias("line_no"))
+    return with_split(named).drop("file_name", "line_no")
+
+
 def features(df: DataFrame, cols=("lat", "lon"), out: str = "features") -> DataFrame:
     """Assemble the unscaled feature vector [lat, lon]."""
     from pyspark.ml.feature import VectorAssembler

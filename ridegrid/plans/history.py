@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from ridegrid.functions.geo import Centers, usable_point
 from ridegrid.operators import clustering, lookups, reports
 from ridegrid.operators.enrich import assign_nearest, assign_with_center
-from ridegrid.sources.models import load_centers, model_centers, model_ids
+from ridegrid.sources.models import load_centers, load_model_centers, model_centers, model_ids
 from ridegrid.sources.trips import (HISTORY_COLUMNS, history_points, read_landed_lines, read_trip_lines,
-                                    trip_line_rejects)
+                                    read_trips_csv, trip_line_rejects)
 from ridegrid.session import ensure_utc, fresh_dir, table_path
 from ridegrid.sources.export import export_by_time, write_json
 
@@ -228,7 +228,8 @@ def train_and_report(train: DataFrame, points: DataFrame, model_dir: str, k: int
     spark = points.sparkSession
     model = clustering.fit_kmeans(train, k=k, max_iter=max_iter)
     clustering.save_model(model, model_dir)
-    centers = Centers.from_model(model)
+    # The centres that every later job will load.
+    centers = load_model_centers(spark, model_dir)
     usable = points.where(usable_point(F.col("lat"), F.col("lon")))
     assigned = assign_nearest(usable, centers).select("cid", "base", F.hour("dt").alias("hr"))
     # One pass over the points; the reports add up its groups.
@@ -256,6 +257,33 @@ def train_and_report_history(spark, data_dir, model_dir: str | None = None):
                             model_dir or fresh_dir(spark, "kmeans-model"))
 
 
+def train_on_raw_csv(spark: SparkSession, path: str, model_dir: str | None = None) -> DataFrame:
+    """Train on raw CSV files and save the model; its centres with the number of usable pickups nearest to each.
+
+    Raw rows have no line number, so the split follows a hash of their values.
+    """
+    ensure_utc(spark)
+    pickups = read_trips_csv(spark, path)
+    train = clustering.with_value_split(history_points(pickups)).where(F.col("split") == "train")
+    found = train_and_report(train, pickups, model_dir or fresh_dir(spark, "kmeans-model"))
+    return found.where("report = 'cluster'").select("cid", "clat", "clon", F.col("ct").alias("points"))
+
+
+def compare_models_by_k(spark, data_dir, counts: tuple[int, ...] = (5, 10, 15, 20)):
+    """Fit a model per cluster count on the training split; held-out points and cost of each, with its centres."""
+    points = clustering.with_split(history_points(history(spark, data_dir, ["lat", "lon"]))).select("lat", "lon", "split")
+    # All models read the same points: parse the lines once.
+    path = fresh_dir(spark, "split-points")
+    points.write.partitionBy("split").parquet(path)
+    points = spark.read.schema(points.schema).parquet(path)
+    train, test = (points.where(F.col("split") == side) for side in ("train", "test"))
+    models = {str(k): Centers.from_model(clustering.fit_kmeans(train, k=k)) for k in counts}
+    fitted = spark.createDataFrame([(int(k), [row[1:] for row in centers.rows]) for k, centers in models.items()],
+                                   "k int, centers array<struct<clat:double,clon:double>>")
+    costs = clustering.cost_by_model(test, models).withColumn("k", F.col("model_id").cast("int"))
+    return fitted.join(costs, "k").select("k", "centers", "points", F.coalesce("cost", F.lit(0.0)).alias("cost"))
+
+
 def list_model_centers(spark, data_dir, model_id: str = SCORING_MODEL):
     """Centres of one saved model as a cluster dimension table."""
     return model_centers(center_sets(spark, data_dir), model_id)

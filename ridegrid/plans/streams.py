@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from ridegrid.functions.keys import shortest_double_text
 from ridegrid.operators import reports
 from ridegrid.plans.feed import envelopes
-from ridegrid.plans.history import SCORING_MODEL, centers_of
+from ridegrid.plans.history import SCORING_MODEL, centers_of, train_pickup_clusters
+from ridegrid.plans.keyed import publish_trip_messages
 from ridegrid.schemas import ENRICHED_COLUMNS
 from ridegrid.session import ensure_utc, fresh_dir
 from ridegrid.sources import table
 from ridegrid.sources.feed import distinct_records, read_topic_stream
+from ridegrid.sources.models import load_model_centers
 from ridegrid.streaming import enrich_stream, first_per_key, live_counts, state_partitions
 from ridegrid.streaming.sinks import write_topic_stream, write_updates
 from ridegrid.streaming.topic_folder import land_records
@@ -274,3 +276,21 @@ def notebook_live_reports(spark, data_dir):
     for c in charts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def train_publish_enrich_report(spark, data_dir, work: str | None = None):
+    """The whole flow: train and save a model, publish the history, stream it into a keyed table, rank its hours.
+
+    The stream loads the saved model and quarantines invalid messages.  Returns ``hr, cid, clat, clon, ct``.
+    """
+    ensure_utc(spark)
+    work = work or fresh_dir(spark, "whole-flow")
+    topic, table_path = f"{work}/topic", f"{work}/table"
+    train_pickup_clusters(spark, data_dir, f"{work}/model")
+    publish_trip_messages(spark, data_dir, topic)
+    table.create_table(spark, table_path)
+    queries = enrich_stream.start_enrichment(topic_stream(spark, topic), load_model_centers(spark, f"{work}/model"),
+                                             table_path, f"{work}/checkpoint", f"{work}/quarantine", available_now=True)
+    enrich_stream.run_to_end(queries)
+    counts = reports.grouped_counts(table.read_table(spark, table_path), reports.hour_of(), "cid", "clat", "clon")
+    return reports.ranked(counts, ["hr", "cid"])

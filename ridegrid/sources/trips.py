@@ -14,7 +14,7 @@ so even a file landed many times does not pile up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.functions.parsing import (field, parse_once, split_fields, strip_cr, to_coordinate,
@@ -38,16 +38,16 @@ def data_lines(lines: DataFrame) -> DataFrame:
             .withColumn("fields", split_fields(F.col("text"))))
 
 
+def _pickup(dt: Column, lat: Column, lon: Column, base: Column) -> dict[str, Column]:
+    """Typed values of a line's first four fields."""
+    base = unquote(base)
+    return {"dt": to_pickup_time(unquote(dt)), "lat": to_coordinate(unquote(lat)), "lon": to_coordinate(unquote(lon)),
+            "base": F.when(base != "", base)}
+
+
 def _typed(lines: DataFrame) -> DataFrame:
     fields = F.col("fields")
-    base = unquote(field(fields, 3))
-    parsed = {
-        "dt": to_pickup_time(unquote(field(fields, 0))),
-        "lat": to_coordinate(unquote(field(fields, 1))),
-        "lon": to_coordinate(unquote(field(fields, 2))),
-        "base": F.when(base != "", base),
-        "nfields": F.size(fields),
-    }
+    parsed = _pickup(*(field(fields, i) for i in range(4))) | {"nfields": F.size(fields)}
     return parse_once(lines, parsed, ["file_name", "line_no", "text"])
 
 
@@ -88,17 +88,19 @@ def trip_line_rejects(lines: DataFrame) -> DataFrame:
 
 
 def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files with a header straight into ``(dt, lat, lon, base)``.
+    """Read CSV files with a header into ``(dt, lat, lon, base)``, folders with all that lies below them.
 
-    Fixed positional schema, no inference; malformed values become NULL.
+    The four columns are declared, not inferred, and go by position.  Their text is parsed as that of landed
+    lines is, so both ways give the same rows; quotes are removed per field and never join lines.
     """
-    return (spark.read
-            .schema(TRIP)
-            .option("header", True)
-            .option("mode", "PERMISSIVE")
-            .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
-            .option("enforceSchema", True)
-            .csv(path))
+    fields = (spark.read
+              .schema(", ".join(f"{name} string" for name in TRIP.names))
+              .option("header", True)
+              .option("enforceSchema", True)
+              .option("quote", "")
+              .option("recursiveFileLookup", True)
+              .csv(path))
+    return parse_once(fields, _pickup(*map(F.col, TRIP.names)), [])
 
 
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridegrid.plans import history, keyed, streams
@@ -61,6 +62,29 @@ def test_training_reports_follow_the_saved_model(spark, small_dir):
     assert by["hour"] == dict(Counter((None, None, p.dt and p.dt.hour) for p in points))
 
 
+def test_models_are_compared_on_all_held_out_pickups(spark, small_dir):
+    rows = {r.k: r for r in history.compare_models_by_k(spark, small_dir).collect()}
+    test = history.training_points(spark, small_dir, "test").collect()
+    assert sorted(rows) == [5, 10, 15, 20] and rows[20].cost <= rows[5].cost
+    for k, row in rows.items():
+        assert 1 <= len(set(row.centers)) == len(row.centers) <= k and row.points == len(test)
+        cost = sum(min((p.lat - c.clat) ** 2 + (p.lon - c.clon) ** 2 for c in row.centers) for p in test)
+        assert row.cost == pytest.approx(cost)
+
+
+def test_whole_flow_ranks_every_published_pickup(spark, small_dir):
+    rows = streams.train_publish_enrich_report(spark, small_dir).collect()
+    centers = {(r.cid, r.clat, r.clon) for r in rows}
+    assert len({cid for cid, _, _ in centers}) == len(centers) <= 10
+    # The rules of published messages differ from those of files, so the rows come from the backfill.
+    stored = keyed.replay_history_through_enrichment(spark, small_dir).collect()
+    want = Counter((p.dt and p.dt.hour, *min(centers, key=lambda c: ((p.lat - c[1]) * (p.lat - c[1])
+                                                                     + (p.lon - c[2]) * (p.lon - c[2]), c[0])))
+                   for p in stored)
+    assert {(r.hr, r.cid, r.clat, r.clon): r.ct for r in rows} == dict(want)
+    assert [r.ct for r in rows] == sorted(want.values(), reverse=True)
+
+
 def test_retrained_keys_follow_the_new_model(spark, small_dir):
     out = keyed.retrain_and_rekey(spark, small_dir).collect()
     stored = {r._id: r for r in docs(spark, small_dir).collect()}
