@@ -78,9 +78,7 @@ def literal_spans(text: str) -> list[Span]:
     """Spans of literals whose best name, followed through constants, makes them likely secrets."""
     if "=" not in text and ":" not in text:
         return []
-    literals: dict[str, list[tuple[int, int]]] = {}
-    aliases: list[tuple[str, str]] = []
-    found: list[tuple[str, list[tuple[int, int]]]] = []
+    assignments: list[tuple[str, str | None, list[tuple[int, int]]]] = []
     position = 0
     while target := TARGET.search(text, position):
         position = at = target.end()
@@ -94,10 +92,17 @@ def literal_spans(text: str) -> list[Span]:
             at = plus.end()
         if not pieces:
             continue
-        name = target[1]
-        if bare is not None and re.fullmatch(NAME, bare, re.ASCII) and not any(c.isdigit() for c in bare):
+        named = bare is not None and re.fullmatch(NAME, bare, re.ASCII)
+        assignments.append((target[1], bare if named else None, pieces))
+    # A bare word is a name if the text assigns it.  Otherwise one with digits is an unquoted literal.
+    assigned = {name for name, _, _ in assignments}
+    literals: dict[str, list[tuple[int, int]]] = {}
+    aliases: list[tuple[str, str]] = []
+    found: list[tuple[str, list[tuple[int, int]]]] = []
+    for name, bare, pieces in assignments:
+        if bare is not None and bare != name and bare in assigned:
             aliases.append((name, bare))
-        else:
+        elif bare is None or any(c.isdigit() for c in bare):
             literals[name] = pieces
             found.append((name, pieces))
     weights: dict[tuple[int, int], float] = {}
@@ -131,7 +136,8 @@ def literal_spans(text: str) -> list[Span]:
 def find_secrets(text: str | None) -> list[Span]:
     """All spans of a text in order of start, then of kind; code point positions, end exclusive.
 
-    A literal inside a span of the fixed patterns is not reported again.  No text has no spans.
+    A literal that lies wholly inside one span of the fixed patterns is not reported again; one that reaches
+    beyond it is.  No text has no spans.
     """
     if not text:
         return []
@@ -139,8 +145,8 @@ def find_secrets(text: str | None) -> list[Span]:
     if "AKIA" in text:
         spans += [Span("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [Span("hex", *m.span()) for m in HEX.finditer(text)]
-    base = sorted(spans, key=lambda s: s.start)
-    spans += [s for s in literal_spans(text) if not any(b.start < s.end and s.start < b.end for b in base)]
+    base = tuple(spans)
+    spans += [s for s in literal_spans(text) if not any(b.start <= s.start and s.end <= b.end for b in base)]
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 

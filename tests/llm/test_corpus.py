@@ -54,6 +54,14 @@ def test_secret_spans_and_constants():
     assert "abcDEF123" not in secrets.redact(text) and secrets.redact(None) is None
 
 
+def test_whole_literals_and_names_with_digits():
+    # The credentials below are made up for the test.
+    assert secrets.redact('password = "Tr0ub4dor&3xyz!Q9"\n') == '[secret]"\n'
+    text = 'DB1_VALUE = "q8Zt5LmW0xR2"\nDB2 = DB1_VALUE\npassword = DB2\nsigning_secret_v = q8Zt5LmW0xR7\n'
+    literals = [text[s.start:s.end] for s in secrets.find_secrets(text) if s.kind == "literal"]
+    assert literals == ["q8Zt5LmW0xR2", "q8Zt5LmW0xR7"]
+
+
 def test_archives_round_trip(spark):
     same = "<p>" + "é" * 80
     rows = [(5, "u5", same), (3, None, same), (9, "u\n9", same), (1, "u1", None), (2, "u2", ""), (4, "u4", "short"),
