@@ -19,11 +19,15 @@ from ridegrid.llm.tables import read_table
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 CHUNK = 2048
-#: Texts of fewer bytes than the first figure keep their ratio (compressed size over size) between the
-#: other two.  Very short texts carry the format's own overhead, so only repetition counts there.
-BANDS = ((256, 0.30, 10.0), (1024, 0.28, 0.90), (4096, 0.25, 0.85), (16384, 0.20, 0.80), (float("inf"), 0.15, 0.80))
+#: Texts of fewer bytes than the first figure keep their ratio (compressed size over size) between the second
+#: and an upper limit: the third for texts mostly in ASCII, the last for others.  Upper limits lie between
+#: prose and base64 of that length.  Short texts in Chinese or Japanese compress no better than base64, which
+#: is ASCII only.  Very short texts carry the format's own overhead, so only repetition counts there.
+BANDS = ((256, 0.30, 10.0, 10.0), (384, 0.28, 0.87, 10.0), (512, 0.28, 0.82, 10.0), (1024, 0.28, 0.77, 0.90),
+         (2048, 0.25, 0.70, 0.76), (4096, 0.25, 0.68, 0.68), (16384, 0.20, 0.65, 0.65), (float("inf"), 0.15, 0.65, 0.65))
 #: Limits of the ratio of each chunk.
-CHUNK_BAND = (0.12, 0.90)
+CHUNK_BAND = (0.12, 0.68)
+ASCII = bytes(range(128))
 
 
 def word_statistics(text: str) -> tuple[int, int, int, int, int]:
@@ -52,8 +56,8 @@ def compresses_like_text(data: bytes) -> bool:
     """Whether the whole and every full chunk have a zstandard ratio within their limits."""
     compressor = zstandard.ZstdCompressor(level=3)
     ratio = len(compressor.compress(data)) / len(data)
-    low, high = next((low, high) for below, low, high in BANDS if len(data) < below)
-    if not low <= ratio <= high:
+    low, *highs = next(limits for below, *limits in BANDS if len(data) < below)
+    if not low <= ratio <= highs[4 * len(data.translate(None, ASCII)) > len(data)]:
         return False
     for start in range(0, len(data) - CHUNK + 1, CHUNK):
         if not CHUNK_BAND[0] <= len(compressor.compress(data[start:start + CHUNK])) / CHUNK <= CHUNK_BAND[1]:

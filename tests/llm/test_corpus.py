@@ -1,5 +1,6 @@
 """Corpus operators on small invented tables, with odd rows, against plain versions of each result."""
 
+import base64
 import hashlib
 import math
 import os
@@ -94,6 +95,18 @@ def test_quality_statistics_against_plain_count():
     assert not quality.compresses_like_text(np.random.default_rng(1).bytes(4000))
 
 
+def test_base64_is_not_kept_and_short_chinese_is():
+    for size in (300, 400, 800, 1100, 3000, 9000, 50_000):
+        # Random bytes, encoded for the test.
+        encoded = base64.encodebytes(np.random.default_rng(size).bytes(size))[:size]
+        assert not quality.compresses_like_text(encoded)
+        assert quality.compresses_like_text(prose(size // 6, size).encode())
+    assert not quality.compresses_like_text(prose(3000, 1).encode() + encoded[:5000] + prose(3000, 2).encode())
+    chinese = ("人人生而自由,在尊严和权利上一律平等。他们赋有理性和良心,并应以兄弟关系的精神相对待。"
+               "人人有资格享有本宣言所载的一切权利和自由,不分种族、肤色、性别、语言、宗教、政治或其他见解。")
+    assert quality.compresses_like_text(chinese.encode())
+
+
 def test_language_is_learned_and_odd_texts_are_undetermined(spark):
     rows = [(i, t, lang) for i in range(40) for t, lang in [("the house and the garden " * 3, "en"), ("das haus und der garten " * 3, "de")]]
     model = language.fit(spark.createDataFrame([(i, t, lang) for i, (_, t, lang) in enumerate(rows)],
