@@ -157,6 +157,20 @@ def test_near_duplicates_against_all_pairs(documents):
     assert {i: r["n_shingles"] for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
 
 
+def test_single_partners_in_a_large_template_group_are_found(spark):
+    # Invented documents of one template, alike by about 0.75; each has one partner, alike by about 0.81.
+    template, texts = prose(170, 11), []
+    for pair in range(1500):
+        own = prose(7, 10_000 + pair)
+        texts += [f"{template} {own} {prose(20, 20_000 + 2 * pair + k)}" for k in range(2)]
+    sets = [set(near_duplicates.shingle_hashes(t, 5).tolist()) for t in texts[:4]]
+    alike = [len(sets[0] & s) / len(sets[0] | s) for s in sets]
+    assert alike[1] >= 0.8 > alike[2] > 0.7
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(near_duplicates.near_duplicates(frame))
+    assert [found[i]["component_id"] for i in range(len(texts))] == [i - i % 2 for i in range(len(texts))]
+
+
 def test_similar_vectors_against_all_pairs(spark):
     base = RANDOM.normal(size=(40, 16))
     rows = [*base, *(base[:10] + RANDOM.normal(size=(10, 16)) * 0.05), base[0], base[0]]
