@@ -209,6 +209,17 @@ def test_any_fifty_words_hold_a_paragraph_wherever_they_stand(passage):
     assert found.groupby("digest")["doc_id"].nunique().max() == len(texts)
 
 
+def test_all_paragraphs_that_differ_in_an_outer_word_are_linked(spark):
+    # Invented texts of one paragraph each, in groups of three: whole, and with the first or last word changed.
+    texts = []
+    for group in range(60):
+        words = prose(17, 5000 + group).split()
+        texts += [" ".join(words), " ".join(["changed", *words[1:]]), " ".join([*words[:-1], "changed"])]
+    rows = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["first_doc_id"] for r in rows} == {i: i - i % 3 for i in range(len(texts))}
+    assert len(rows) == len(texts)
+
+
 def test_scores_against_plain_counts(documents):
     found = by_id(scoring.score_texts(documents, documents.where("doc_id < 9")))
     words = {r["doc_id"]: [*(r["text"] or "").lower().split(), ""] for r in documents.collect()}
