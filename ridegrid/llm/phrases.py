@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridegrid.llm import words
+from ridegrid.llm.slices import REMEMBERED
 from ridegrid.llm.tables import read_table, stored
 
 SHARDS = 8
 LONGEST = 4
-#: Phrases that a task holds before it hands their counts on.
-HELD = 4_000_000
+#: Phrases that a task holds before it hands their counts on, and rows that it hands on together.
+HELD = 2_000_000
+ROWS = 100_000
 MOST_BITS = 1 << 28
 
 PIECE_ENDS = words.byte_table(b".,;:!?\n\x0b\x0c\r")
@@ -92,10 +94,12 @@ def frequent_in_a_shard(texts: DataFrame, lengths: tuple[int, ...], support: int
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, held, size = TaskContext.get().partitionId() % SHARDS, [], 0
 
-        def counted() -> pa.RecordBatch:
+        def counted() -> Iterator[pa.RecordBatch]:
             keys, counts = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_pydict({"shard": pa.array(np.full(len(keys), shard, np.int32)),
-                                               "key": pa.array(keys.view(np.int64)), "found": pa.array(counts)})
+            for row in range(0, len(keys), ROWS):
+                some = pa.array(keys[row:row + ROWS].view(np.int64))
+                yield pa.RecordBatch.from_pydict({"shard": pa.array(np.full(len(some), shard, np.int32)), "key": some,
+                                                  "found": pa.array(counts[row:row + ROWS])})
 
         for _, seed, block in by_language(batches):
             phrases = phrase_keys(words.find_words(block, SEPARATORS, LETTER_VALUES), block, seed)
@@ -109,10 +113,10 @@ def frequent_in_a_shard(texts: DataFrame, lengths: tuple[int, ...], support: int
                 held.append(keys[whole])
                 size += len(held[-1])
             if size >= HELD:
-                yield counted()
+                yield from counted()
                 held, size = [], 0
         if held:
-            yield counted()
+            yield from counted()
 
     least = -(-support // SHARDS)
     counts = texts.mapInArrow(mine, "shard int, key long, found long").groupBy("shard", "key").agg(
@@ -150,7 +154,7 @@ def count_phrases(texts: DataFrame, known: KeySet) -> DataFrame:
                     if key not in names:
                         names[key] = lang, length, b" ".join(
                             [text[starts[i]:ends[i]] for i in range(at, at + length)])
-            if len(names) + sum(len(k) for k, _ in held) // 4 >= HELD // 4:
+            if len(names) >= REMEMBERED or sum(len(k) for k, _ in held) >= HELD:
                 yield counted()
                 names, held, totals = {}, [], {}
         if held:

@@ -15,10 +15,13 @@ import json
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,13 +30,19 @@ from tokenizers import Tokenizer
 
 from ridegrid.llm import words
 from ridegrid.llm.archives import file_system
-from ridegrid.llm.slices import Remembered
+from ridegrid.llm.slices import REMEMBERED
 from ridegrid.llm.tables import read_table, stored
+from ridegrid.llm.tokens import byte_letters
 from ridegrid.session import fresh_dir
 
 #: A file is closed once it holds this many tokens.
 FILE_TOKENS = 4_000_000
 SPACES = words.byte_table(b" \t\n\r\x0b\x0c")
+#: Letters and digits are 1, marks 2.  The tokenizer parts them from each other, but for apostrophes and special tokens.
+KINDS = np.array([chr(b).isalnum() + 2 * (chr(b) in '!"#$%&()*+,-./:;=?@[]^_`{}~') if b < 128 else 0 for b in range(256)],
+                 np.uint8)
+#: Words that the tokenizer receives together.
+WORDS_TOGETHER = 20_000
 MARK = b"WAVELET1"
 #: Documents whose digests are returned together.
 ROWS = 10_000
@@ -49,9 +58,10 @@ class WaveletMatrix:
 
     @classmethod
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
+        """The matrix of unsigned ids."""
         planes = []
         for digit in reversed(range(int(ids.max()).bit_length() if len(ids) else 0)):
-            ones = (ids >> digit) & 1 == 1
+            ones = (ids & ids.dtype.type(1 << digit)) != 0
             packed = np.zeros(len(ids) // 64 * 8 + 8, np.uint8)
             bits = np.packbits(ones, bitorder="little")
             packed[:len(bits)] = bits
@@ -59,6 +69,16 @@ class WaveletMatrix:
             ids = np.concatenate([ids[~ones], ids[ones]])
         return cls(planes, len(ids))
 
+    def ids(self) -> np.ndarray:
+        """All ids in order, built up from the last plane."""
+        ids = np.zeros(self.size, np.uint32)
+        for digit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
+            ones = np.unpackbits(plane.view(np.uint8), count=self.size, bitorder="little").view(bool)
+            behind, ids = ids, np.empty_like(ids)
+            ids[~ones] = behind[:zeros]
+            ids[ones] = behind[zeros:] | np.uint32(1 << digit)
+        return ids
+
     def rank(self, plane: int, places: np.ndarray) -> np.ndarray:
         """Ones before each place of a plane."""
         word, bit = places >> 6, (places & 63).astype(np.uint64)
@@ -136,34 +156,58 @@ def read_file(data: bytes) -> tuple[list[int | None], np.ndarray, WaveletMatrix]
 
 
 class WordTokens:
-    """Ids of texts by a tokenizer that never joins what white space parts; each distinct word is encoded once."""
+    """Ids of texts, for tokenizers of bytes that lower-case words and keep letters together, but never join what
+    white space or ``KINDS`` part.  Each distinct word is encoded once."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known = Remembered()
+        self.kind = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.dtype = np.dtype(self.kind)
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+        self.known = {}
 
     def encode_words(self, found: list[bytes]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch([w.decode() for w in found], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+        """Ids of each word; normalising only lower-cases words of Latin letters, so the model gets these directly."""
+        out, others, tokenize, kind = [], [], self.tokenizer.model.tokenize, self.kind
+        for word in found:
+            if not word.isalpha():  # true for ASCII letters only
+                text = word.decode()
+                if not text.isalpha() or max(text) >= "\u0100":
+                    others.append(len(out))
+                    out.append(text)
+                    continue
+                word = text.lower().encode()
+            letters = word.lower().decode("latin-1").translate(self.letters)
+            out.append(array(kind, [t.id for t in tokenize(letters)]).tobytes())
+        for start in range(0, len(others), WORDS_TOGETHER):
+            some = others[start:start + WORDS_TOGETHER]
+            encoded = self.tokenizer.encode_batch_fast([out[i] for i in some], add_special_tokens=False)
+            for i, encoding in zip(some, encoded, strict=True):
+                out[i] = array(kind, encoding.ids).tobytes()
+        return out
 
     def encode(self, texts: pa.Array, end: int) -> list[np.ndarray]:
         """Ids of each text with ``end`` behind them; null counts as empty."""
         data = words.joined(texts)
-        sizes = np.frombuffer(pa.compute.binary_length(texts.fill_null("")).cast(pa.int64()).buffers()[1], np.int64)
+        sizes = np.frombuffer(pc.binary_length(texts.fill_null("")).cast(pa.int64()).buffers()[1], np.int64)
         text_ends = np.cumsum(sizes[:len(texts)] + 1)
         out, held, start, done = [], [], 0, 0
         for block in words.blocks(data, SPACES):
-            found = words.find_words(block, SPACES)
+            found, text = words.find_words(block, SPACES, kinds=KINDS), block.tobytes()
             keys, first, place = np.unique(found.hashes, return_index=True, return_inverse=True)
-            keys, where = keys.tolist(), dict(zip(keys.tolist(), first.tolist()))
-            self.known.add_missing(set(keys), lambda new: self.encode_words(
-                [block[found.starts[where[k]]:found.ends[where[k]]].tobytes() for k in new]))
-            pieces = [self.known[k] for k in keys]
-            lengths = np.array([len(p) // 4 for p in pieces], np.int64)
-            flat = np.frombuffer(b"".join(pieces), "<u4")
+            keys = keys.tolist()
+            pieces = list(map(self.known.get, keys))
+            new = [i for i, ids in enumerate(pieces) if ids is None]
+            extents = zip(found.starts[first[new]].tolist(), found.ends[first[new]].tolist())
+            for i, ids in zip(new, self.encode_words([text[a:b] for a, b in extents]), strict=True):
+                pieces[i] = self.known[keys[i]] = ids
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+            lengths = np.array([len(p) for p in pieces], np.int64) // self.dtype.itemsize
+            flat = np.frombuffer(b"".join(pieces), self.dtype)
             offsets = (np.cumsum(lengths) - lengths)[place]
             lengths = lengths[place]
             behind = np.cumsum(lengths)
@@ -173,22 +217,30 @@ class WordTokens:
             cuts = np.r_[0, behind][np.searchsorted(found.starts, text_ends[done:last] - start)]
             parts = np.split(ids, cuts)
             for part in parts[:-1]:
-                out.append(np.concatenate([*held, part, np.array([end], "<u4")]))
+                out.append(np.concatenate([*held, part, np.array([end], self.dtype)]))
                 held = []
             held.append(parts[-1])
             start, done = start + len(block), last
         return out
 
 
+@lru_cache(maxsize=1)
+def word_tokens(definition: str) -> WordTokens:
+    """The worker's encoder, with the words that it knows from earlier tasks."""
+    return WordTokens(definition)
+
+
 def encode_texts(documents: DataFrame, path: str, end: int) -> DataFrame:
-    """``doc_id, n_tokens, ids``: little-endian 32-bit ids of each text, with ``end`` behind them."""
+    """``doc_id, n_tokens, ids``: little-endian ids of each text, with ``end`` behind them.
+
+    Ids have 16 bits if the vocabulary allows it, else 32.
+    """
     with open(path, encoding="utf-8") as file:
         shared = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder = word_tokens(shared.value)
         for batch in batches:
-            encoder = encoder or WordTokens(shared.value)
             ids = encoder.encode(batch["text"], end)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "n_tokens": pa.array([len(i) for i in ids], pa.int64()),
@@ -223,9 +275,10 @@ def write_token_files(encoded: DataFrame) -> DataFrame:
                 "tokens": size, "documents": len(doc_ids)}])
 
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"], strict=True):
+            rows = zip(batch["doc_id"].to_pylist(), batch["n_tokens"].to_pylist(), batch["ids"].to_pylist(), strict=True)
+            for doc_id, n_tokens, ids in rows:
                 doc_ids.append(doc_id)
-                parts.append(np.frombuffer(ids.as_buffer(), "<u4"))
+                parts.append(np.frombuffer(ids, "<u2" if len(ids) == 2 * n_tokens else "<u4"))
                 size += len(parts[-1])
                 if size >= FILE_TOKENS:
                     yield closed()
@@ -233,7 +286,7 @@ def write_token_files(encoded: DataFrame) -> DataFrame:
         if doc_ids:
             yield closed()
 
-    files = stored(ordered.select("doc_id", "ids").mapInArrow(
+    files = stored(ordered.mapInArrow(
         write, "path string, part long, number long, tokens long, documents long"), "token-file-list")
     # One row per file of millions of tokens.
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
@@ -259,13 +312,12 @@ def map_files(files: DataFrame, schema: str, answer) -> DataFrame:
 def token_digests(files: DataFrame) -> DataFrame:
     """``doc_id, start, n_tokens, ids_crc32`` of every document, from its tokens in the files."""
     def digests(doc_ids, ends, matrix, first):
-        starts = np.r_[0, ends[:-1]]
+        starts, ids = np.r_[0, ends[:-1]], matrix.ids()
         for row in range(0, len(doc_ids), ROWS):
             a, b = starts[row:row + ROWS], ends[row:row + ROWS]
-            ids = matrix.access(np.arange(a[0], b[-1])).astype("<u4")
             yield {"doc_id": pa.array(doc_ids[row:row + ROWS], pa.int64()), "start": pa.array(a + first),
                    "n_tokens": pa.array(b - a),
-                   "ids_crc32": pa.array([zlib.crc32(ids[i:j]) for i, j in zip(a - a[0], b - a[0])], pa.int64())}
+                   "ids_crc32": pa.array([zlib.crc32(ids[i:j]) for i, j in zip(a, b)], pa.int64())}
 
     return map_files(files, "doc_id long, start long, n_tokens long, ids_crc32 long", digests)
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 BASE = 0x9E3779B97F4A7C15
 VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
 _powers: dict[str, np.ndarray] = {}
@@ -71,12 +71,21 @@ def blocks(data: np.ndarray, ends: np.ndarray, most: int = BLOCK_BYTES) -> Itera
         start = stop
 
 
-def find_words(data: np.ndarray, separators: np.ndarray, values: np.ndarray = VALUES) -> Words:
-    """Maximal runs of bytes that are not separators; bytes with equal ``values`` count as equal in hashes."""
+def find_words(data: np.ndarray, separators: np.ndarray, values: np.ndarray = VALUES,
+               kinds: np.ndarray | None = None) -> Words:
+    """Maximal runs of bytes that are not separators; bytes with equal ``values`` count as equal in hashes.
+
+    With ``kinds``, a word also ends between a byte of kind 1 and one of kind 2, in either order.
+    """
     inside = np.zeros(len(data) + 2, bool)
     np.logical_not(separators[data], out=inside[1:-1])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
+    first, last = inside[1:-1] > inside[:-2], inside[1:-1] > inside[2:]
+    if kinds is not None:
+        kind = kinds[data]
+        parted = kind[1:] ^ kind[:-1] == 3
+        first[1:] |= parted
+        last[:-1] |= parted
+    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * powers(len(data)), out=sums[1:])
     return Words(starts, ends, mixed((sums[ends] - sums[starts]) * powers(len(data) + 1, inverse=True)[starts]))

@@ -12,10 +12,12 @@ from ridegrid.llm import token_files
 
 @pytest.mark.parametrize("ids", [[], [0], [0, 0, 0], [5, 1, 5, 1023, 0], None])
 def test_wavelet_matrix(ids):
-    ids = np.random.default_rng(2).integers(0, 300, 5000) if ids is None else np.array(ids, np.int64)
+    ids = np.random.default_rng(2).integers(0, 300, 5000) if ids is None else np.array(ids)
+    ids = ids.astype(np.uint16)
     docs, ends = [7, None, 9], np.array([0, len(ids) // 2, len(ids)])
     found, found_ends, matrix = token_files.read_file(token_files.write_file(docs, ends, ids))
     assert found == docs and found_ends.tolist() == ends.tolist()
+    assert matrix.ids().tolist() == ids.tolist()
     assert matrix.access(np.arange(len(ids))).tolist() == ids.tolist()
     for token in {*ids[:50].tolist(), 299, 5000}:
         places = np.flatnonzero(ids == token).tolist()
@@ -23,7 +25,7 @@ def test_wavelet_matrix(ids):
 
 
 def test_damaged_files_are_refused():
-    data = token_files.write_file([1], np.array([3]), np.array([4, 5, 6]))
+    data = token_files.write_file([1], np.array([3]), np.array([4, 5, 6], np.uint16))
     for broken in (data[:-1], b"x" + data[1:]):
         with pytest.raises(ValueError):
             token_files.read_file(broken)
