@@ -22,14 +22,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridegrid.llm import words
-from ridegrid.llm.slices import REMEMBERED
 from ridegrid.llm.tables import read_table, stored
 
-SHARDS = 8
+SHARDS = 4
 LONGEST = 4
 #: Phrases that a task holds before it hands their counts on, and rows that it hands on together.
 HELD = 2_000_000
-ROWS = 100_000
+NAMED = 150_000
+ROWS = 50_000
+#: Texts that are searched together.
+TEXTS = 2000
 MOST_BITS = 1 << 28
 
 PIECE_ENDS = words.byte_table(b".,;:!?\n\x0b\x0c\r")
@@ -64,9 +66,9 @@ class KeySet:
 
 def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.uint64, np.ndarray]]:
     """Language, its hash, and a block of text bytes."""
-    for batch in batches:
-        for lang in pc.unique(batch["lang"]).to_pylist():
-            data = words.joined(batch["text"].filter(pc.equal(batch["lang"], lang)))
+    for part in (batch.slice(row, TEXTS) for batch in batches for row in range(0, len(batch), TEXTS)):
+        for lang in pc.unique(part["lang"]).to_pylist():
+            data = words.joined(part["text"].filter(pc.equal(part["lang"], lang)))
             name = np.frombuffer(lang.encode() or b"\0", np.uint8)
             seed = words.mixed((words.VALUES[name] * words.powers(len(name))).sum(keepdims=True))[0]
             for block in words.blocks(data, PIECE_ENDS):
@@ -131,15 +133,16 @@ def count_phrases(texts: DataFrame, known: KeySet) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, held, totals = {}, [], {}
 
-        def counted() -> pa.RecordBatch:
+        def counted() -> Iterator[pa.RecordBatch]:
             keys, place = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
-            sums = np.bincount(place, np.concatenate([c for _, c in held])).astype(np.int64)
-            langs, lengths, phrases = zip(*map(names.__getitem__, keys.tolist())) if len(keys) else ((), (), ())
-            return pa.RecordBatch.from_pydict({
-                "lang": pa.array([*langs, *totals], pa.string()),
-                "words": pa.array([*lengths, *(0 for _ in totals)], pa.int32()),
-                "phrase": pa.array([*phrases, *(b"" for _ in totals)], pa.binary()).cast(pa.string()),
-                "found": pa.array([*sums.tolist(), *totals.values()], pa.int64())})
+            sums = np.bincount(place, np.concatenate([c for _, c in held]))
+            rows = [(*names[key], found) for key, found in zip(keys.tolist(), sums.astype(np.int64).tolist())]
+            rows += [(lang, 0, b"", found) for lang, found in totals.items()]
+            for row in range(0, len(rows), ROWS):
+                langs, lengths, phrases, found = zip(*rows[row:row + ROWS])
+                yield pa.RecordBatch.from_pydict({
+                    "lang": pa.array(langs), "words": pa.array(lengths, pa.int32()),
+                    "phrase": pa.array(phrases, pa.binary()).cast(pa.string()), "found": pa.array(found)})
 
         for lang, seed, block in by_language(batches):
             found = words.find_words(block, SEPARATORS, LETTER_VALUES)
@@ -154,11 +157,11 @@ def count_phrases(texts: DataFrame, known: KeySet) -> DataFrame:
                     if key not in names:
                         names[key] = lang, length, b" ".join(
                             [text[starts[i]:ends[i]] for i in range(at, at + length)])
-            if len(names) >= REMEMBERED or sum(len(k) for k, _ in held) >= HELD:
-                yield counted()
+            if len(names) >= NAMED or sum(len(k) for k, _ in held) >= HELD:
+                yield from counted()
                 names, held, totals = {}, [], {}
         if held:
-            yield counted()
+            yield from counted()
 
     return texts.mapInArrow(count, "lang string, words int, phrase string, found long").groupBy(
         "lang", "words", "phrase").agg(F.sum("found").alias("found"))
