@@ -30,6 +30,7 @@ from ridegrid.plans.history import train_and_report
 from ridegrid.sources import table
 from ridegrid.sources.feed import read_topic_stream
 from ridegrid.sources.models import load_model_centers
+from ridegrid.sources.topic_positions import read_positions
 from ridegrid.sources.trips import history_points, read_landed_lines, read_trip_lines, read_trips_csv
 from ridegrid.streaming import enrich_stream
 
@@ -51,12 +52,21 @@ def train(spark, history_path: str, model_dir: str, landed: bool = False, k: int
 def enrich(spark, topic: str, model_dir: str, table_path: str, checkpoint: str, quarantine: str | None = None,
            fmt: str = "parquet", servers: str | None = None, max_per_trigger: int = 1000,
            available_now: bool = False):
-    """Run the enrichment stream; with ``available_now`` it drains what is there and stops."""
+    """Run the enrichment stream; with ``available_now`` it drains what is there and stops.
+
+    ``max_per_trigger`` caps the records of a micro-batch, for a broker's topic and for a folder alike.
+    """
     centers = load_model_centers(spark, model_dir)
-    records = read_topic_stream(spark, topic, fmt=fmt, max_per_trigger=max_per_trigger, bootstrap_servers=servers)
+    if fmt == "kafka":
+        records = read_topic_stream(spark, topic, fmt=fmt, max_per_trigger=max_per_trigger, bootstrap_servers=servers)
+    else:
+        records = read_positions(spark, topic, max_per_trigger)
     queries = enrich_stream.start_enrichment(records, centers, table_path, checkpoint, quarantine,
-                                             available_now=available_now)
-    enrich_stream.run_to_end(queries)
+                                             available_now=available_now and fmt == "kafka")
+    if available_now and fmt != "kafka":
+        enrich_stream.drain(queries)
+    else:
+        enrich_stream.run_to_end(queries)
 
 
 def report(spark, table_path: str):

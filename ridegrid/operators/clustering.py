@@ -6,6 +6,7 @@ Euclidean.  Only centres ever travel to the driver (k rows per iteration).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +15,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.session import next_version
 from ridegrid.functions.geo import (Centers, usable_point, center_coordinate, nearest_center_id, nearest_distance2,
                                     squared_distance)
 from ridegrid.operators.enrich import assign_with_center
@@ -62,16 +62,36 @@ def fit_kmeans(train: DataFrame, k: int = 10, max_iter: int = 10, seed: int = SP
     return model
 
 
-def save_model(model, path: str) -> str:
-    """Save the model as the newest version under ``path``; returns its folder.
+def save_model(model, path: str) -> None:
+    """Save the model in the folder ``path``, in place of the one that is there.
 
-    Versions are ``<path>/v=<n>``; loaders take the highest complete one, so a
-    new model replaces the old one for every reader without deleting anything,
-    and the old one stays readable until the new one is complete.
+    The new model is written beside the folder first and swapped in by renaming, so a write that fails leaves the
+    old one in place.  The old model is kept beside it as ``<path>.before-<id>``; nothing is deleted.
     """
-    target = next_version(SparkSession.getActiveSession(), path)
-    model.write().save(target)
-    return target
+    spark = SparkSession.getActiveSession()
+    path, run = path.rstrip("/"), uuid.uuid4().hex[:12]
+    model.write().save(f"{path}.new-{run}")
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    target = hadoop.Path(path)
+    system = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if system.exists(target) and not system.rename(target, hadoop.Path(f"{path}.before-{run}")):
+        raise RuntimeError(f"cannot move the old model away from {path}")
+    if not system.rename(hadoop.Path(f"{path}.new-{run}"), target):
+        raise RuntimeError(f"cannot move the new model to {path}")
+
+
+def model_of(spark: SparkSession, centers: Centers):
+    """A ``KMeansModel`` with given centres, whose positions are the centres' places in order of cid."""
+    from pyspark.ml.clustering import KMeansModel
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    vectors = jvm.java.util.ArrayList()
+    for _, lat, lon in centers.rows:
+        values = gateway.new_array(jvm.double, 2)
+        values[0], values[1] = lat, lon
+        vectors.add(jvm.org.apache.spark.mllib.linalg.Vectors.dense(values))
+    inner = jvm.org.apache.spark.mllib.clustering.KMeansModel(vectors)
+    model = KMeansModel(jvm.org.apache.spark.ml.clustering.KMeansModel(f"KMeans_{uuid.uuid4().hex[:12]}", inner))
+    return model.setFeaturesCol("features").setPredictionCol("cid")
 
 
 def nearest_sums(points: DataFrame, centers: Centers) -> list:

@@ -2,8 +2,8 @@
 
 The topic's retained records (a dump of it) are replayed into a topic folder
 and streamed from the earliest record, in micro-batches as large as what has
-arrived.  Jobs with a cap on records per batch land at most that many to a file
-and read one file per trigger.  All partitions of a replay arrive together, so
+arrived.  Jobs with a cap on records per batch read the folder by record positions
+(``sources.topic_positions``).  All partitions of a replay arrive together, so
 no partition's event times run ahead of another's.  Streams use model m1 loaded once at start.  A topic holds one record per position, so the
 replay writes each dumped position once (a dump can repeat a record); the
 streams then keep no per-position state.  Each job drains the topic
@@ -13,6 +13,7 @@ streams then keep no per-position state.  Each job drains the topic
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,12 +29,16 @@ from ridegrid.session import ensure_utc, fresh_dir
 from ridegrid.sources import table
 from ridegrid.sources.feed import distinct_records, read_topic_stream
 from ridegrid.sources.models import load_model_centers
+from ridegrid.sources.topic_positions import read_positions
 from ridegrid.streaming import enrich_stream, first_per_key, live_counts, state_partitions
+from ridegrid.streaming.live_charts import LiveCharts
 from ridegrid.streaming.sinks import write_topic_stream, write_updates
 from ridegrid.streaming.topic_folder import land_records
 
 
 MAX_RECORDS_PER_BATCH = 1000
+#: Records between two updates of the live charts.
+RECORDS_PER_UPDATE = 20_000
 
 
 def _unique(name: str) -> str:
@@ -63,13 +68,13 @@ def run_enrichment(spark: SparkSession, data_dir: str, work: str | None = None)
     """Stream the whole topic into a fresh keyed table; returns (table path, quarantine path)."""
     ensure_utc(spark)
     work = work or fresh_dir(spark, "enrich")
-    topic = replay_topic(spark, data_dir, f"{work}/topic", MAX_RECORDS_PER_BATCH)
+    topic = replay_topic(spark, data_dir, f"{work}/topic")
     table_path, quarantine_path = f"{work}/table", f"{work}/quarantine"
     table.create_table(spark, table_path)
-    queries = enrich_stream.start_enrichment(topic_stream(spark, topic, 1), centers_of(spark, data_dir, SCORING_MODEL),
-                                             table_path, f"{work}/checkpoint", quarantine_path,
-                                             available_now=True)
-    enrich_stream.run_to_end(queries)
+    enrich_stream.drain(enrich_stream.start_enrichment(
+        read_positions(spark, topic, MAX_RECORDS_PER_BATCH), centers_of(spark, data_dir, SCORING_MODEL), table_path,
+        f"{work}/checkpoint", quarantine_path))
+    enrich_stream.merge_finished(spark, table_path)
     return table_path, quarantine_path
 
 
@@ -91,32 +96,23 @@ def enrich_feed_to_table(spark, data_dir):
     return table.read_table(spark, table_path)
 
 
-def enrich_restart_equivalence(spark, data_dir, stops: int = 3):
-    """Stream the topic in parts, stopping and restarting from the checkpoint; same table as one run.
+def enrich_restart_equivalence(spark, data_dir, stops=(1, 3)):
+    """Stream the topic, stopping and restarting from the checkpoint with records unread; same table as one run.
 
-    The topic grows in ``stops + 1`` parts (by offset quantiles); after each
-    part the query drains, stops, and the next run resumes from the same
-    checkpoint.
+    ``stops`` gives the batches after which each run but the last is stopped.
     """
     ensure_utc(spark)
     work = fresh_dir(spark, "enrich-restart")
-    records = retained(spark, data_dir)
-    cuts = records.select(F.percentile_approx("offset", [(i + 1) / (stops + 1) for i in range(stops)])
-                          .alias("q")).first()["q"] or []
-    bounds = [None, *cuts, None]
-    topic, table_path = f"{work}/topic", f"{work}/table"
+    topic, table_path = replay_topic(spark, data_dir, f"{work}/topic"), f"{work}/table"
     table.create_table(spark, table_path)
     centers = centers_of(spark, data_dir, SCORING_MODEL)
-    for lo, hi in zip(bounds, bounds[1:]):
-        part = records
-        if lo is not None:
-            part = part.where(F.col("offset") > lo)
-        if hi is not None:
-            part = part.where(F.col("offset") <= hi)
-        land_records(part, topic, MAX_RECORDS_PER_BATCH)
-        queries = enrich_stream.start_enrichment(topic_stream(spark, topic, 1), centers, table_path,
-                                                 f"{work}/checkpoint", f"{work}/quarantine", available_now=True)
-        enrich_stream.run_to_end(queries)
+    for batches in [*stops, None]:
+        queries = enrich_stream.start_enrichment(read_positions(spark, topic, MAX_RECORDS_PER_BATCH), centers, table_path,
+                                                 f"{work}/checkpoint", f"{work}/quarantine")
+        if batches:
+            enrich_stream.stop_after(queries[0], batches)
+        else:
+            enrich_stream.drain(queries)
     return table.read_table(spark, table_path)
 
 
@@ -252,30 +248,38 @@ def republish_base_lat(spark, data_dir):
     return spark.read.schema("partition int, offset bigint, key string, value string").json(f"{work}/out")
 
 
+def run_live_charts(spark, data_dir, name: str, records_per_batch: int = RECORDS_PER_UPDATE, after=None) -> LiveCharts:
+    """Stream enriched pickups into the live table ``name``, whose charts are up to date after every batch."""
+    ensure_utc(spark)
+    work = fresh_dir(spark, "live-charts")
+    topic = replay_topic(spark, data_dir, f"{work}/topic")
+    live = LiveCharts(spark, work, name)
+    enrich_stream.drain([live.start(read_positions(spark, topic, records_per_batch),
+                                    centers_of(spark, data_dir, SCORING_MODEL), f"{work}/checkpoint", after)])
+    return live
+
+
 def notebook_live_reports(spark, data_dir):
-    """Stream enriched pickups into a live table and chart counts by hour, cluster, day and base.
+    """Stream enriched pickups into a live table and chart counts by hour, cluster, day and base while it grows.
 
-    Returns the chart tables in one long table ``chart, hr, day, base, cid, ct``.
+    Returns the charts as they stand at the end in one long table ``chart, hr, day, cid, base, ct``.
+    """
+    return run_live_charts(spark, data_dir, _unique("live_pickups")).now()
+
+
+def live_chart_updates(spark, data_dir):
+    """Keep the five charts current while pickups stream in; returns how they stood at each minute.
+
+    ``minute, chart, hr, day, cid, base, ct``: one row per minute, chart and group that grew in that minute.  After
+    each batch, the clusters of the live table are counted in SQL and logged.
     """
     name = _unique("live_pickups")
-    run_append_log(spark, data_dir, name)
-    live = spark.table(name)
-    cols = {"hr": "int", "day": "int", "base": "string", "cid": "int", "ct": "bigint"}
-
-    def shape(df, chart):
-        present = set(df.columns)
-        return df.select(F.lit(chart).alias("chart"),
-                         *[(F.col(c) if c in present else F.lit(None)).cast(t).alias(c) for c, t in cols.items()])
-
-    charts = [shape(reports.grouped_counts(live, reports.hour_of(), "cid"), "hour_cluster"),
-              shape(reports.grouped_counts(live, "cid"), "cluster"),
-              shape(reports.grouped_counts(live, reports.hour_of()), "hour"),
-              shape(reports.grouped_counts(live, reports.day_of(), "cid"), "day_cluster"),
-              shape(reports.grouped_counts(live, "base", "cid"), "base_cluster")]
-    out = charts[0]
-    for c in charts[1:]:
-        out = out.unionByName(c)
-    return out
+
+    def count_clusters(number: int) -> None:
+        counts = {r["cid"]: r["count"] for r in reports.cluster_counts_sql(spark, name).collect()}
+        logging.getLogger(__name__).info("pickups per cluster after batch %d: %s", number, counts)
+
+    return run_live_charts(spark, data_dir, name, after=count_clusters).history()
 
 
 def train_publish_enrich_report(spark, data_dir, work: str | None = None):

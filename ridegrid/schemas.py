@@ -26,15 +26,6 @@ ENVELOPE = StructType([
     StructField("timestampType", IntegerType()),
 ])
 
-# The payload of a topic record once decoded.
-MESSAGE = StructType([
-    StructField("dt", TimestampType()),
-    StructField("lat", DoubleType()),
-    StructField("lon", DoubleType()),
-    StructField("base", StringType()),
-    StructField("rdt", StringType()),
-])
-
 # One cluster centre.
 CENTER = StructType([
     StructField("cid", IntegerType()),
@@ -67,16 +58,28 @@ SEQUENCE_COLUMNS = [f.name for f in SEQUENCE.fields]
 # The keyed table as stored by the stream: enriched columns plus the sequence.
 ENRICHED_LOG = StructType(ENRICHED.fields + SEQUENCE.fields)
 
-# Outgoing key/value record.
-KEY_VALUE = StructType([
-    StructField("key", StringType()),
+# A record that the enrichment refused, with the reason.
+QUARANTINE = StructType([
+    StructField("partition", IntegerType()),
+    StructField("offset", LongType()),
+    StructField("timestamp", TimestampType()),
     StructField("value", StringType()),
+    StructField("reason", StringType()),
+])
+
+# Pickups per minute, chart and group; columns that a chart does not group by are NULL.
+CHART_COUNTS = StructType([
+    StructField("minute", TimestampType()),
+    StructField("chart", StringType()),
+    StructField("hr", IntegerType()),
+    StructField("day", IntegerType()),
+    StructField("cid", IntegerType()),
+    StructField("base", StringType()),
+    StructField("ct", LongType()),
 ])
 
 
 def conform(df: DataFrame, schema: StructType, renames: dict[str, str] | None = None) -> DataFrame:
-    """Select, rename and type columns to match ``schema`` (e.g. prediction -> cid)."""
-    renames = renames or {}
-    source_of = {target: source for source, target in renames.items()}
-    return df.select([F.col(source_of.get(f.name, f.name)).cast(f.dataType).alias(f.name)
-                      for f in schema.fields])
+    """Select, rename and type columns to match ``schema``; ``renames`` maps old names to new ones."""
+    source_of = {target: source for source, target in (renames or {}).items()}
+    return df.select([F.col(source_of.get(f.name, f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.functions.geo import Centers
-from ridegrid.session import versions
 
 
 def model_centers(center_sets: DataFrame, model_id: str) -> DataFrame:
@@ -34,18 +33,12 @@ def model_ids(center_sets: DataFrame) -> list[str]:
     return [r["model_id"] for r in rows]
 
 
-def model_versions(spark: SparkSession, model_dir: str) -> list[int]:
-    """Complete model versions ``<model_dir>/v=<n>``: the centres are the last part to be written."""
-    return versions(spark, model_dir, "data/_SUCCESS")
-
-
 def load_model(spark: SparkSession, model_dir: str):
-    """The newest complete ``KMeansModel`` under ``model_dir`` (or the model saved there directly)."""
+    """The ``KMeansModel`` saved in ``model_dir``."""
     from pyspark.ml.clustering import KMeansModel
-    found = model_versions(spark, model_dir)
-    return KMeansModel.load(f"{model_dir.rstrip('/')}/v={found[-1]}" if found else model_dir)
+    return KMeansModel.load(model_dir)
 
 
 def load_model_centers(spark: SparkSession, model_dir: str) -> Centers:
-    """Centres of the newest saved ``KMeansModel`` in ``model_dir``; loaded once."""
+    """Centres of the saved ``KMeansModel`` in ``model_dir``; loaded once."""
     return Centers.from_model(load_model(spark, model_dir))

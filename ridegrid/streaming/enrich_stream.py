@@ -1,25 +1,31 @@
 """Live enrichment of the pickup topic into the keyed table.
 
-One stateless plan per micro-batch: decode, nearest centre, attach the centre
-(broadcast join with the model's small centre table), build the row key.
-Valid rows append to the keyed table (partitioned by ``cid``) with their
-sequence columns; undecodable records go to a quarantine table instead of
-stopping the stream.  The file sink records committed files in its own log
-and the checkpoint records progress, so a restart neither adds nor loses rows.
+One stateless plan per micro-batch: decode, nearest centre, attach its
+coordinates, build the row key.  One write per batch adds a part to the keyed
+table and one to the quarantine, which holds every record that the table does
+not take, with the reason.  Parts count once they are listed, and
+a batch that is repeated after a failure replaces its own part, so a restart
+neither adds nor loses rows.  Parts of finished batches are merged by cluster.
 Readers keep the latest row per key (``sources.table.read_table``).
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridegrid.functions.geo import Centers
-from ridegrid.operators.enrich import enrich
-from ridegrid.schemas import ENRICHED_COLUMNS, SEQUENCE_COLUMNS
+from ridegrid.operators.enrich import assign_nearest, enrich, with_center_coordinates, with_row_key
+from ridegrid.operators.feed_quality import offset_gaps
+from ridegrid.schemas import ENRICHED_COLUMNS, QUARANTINE, SEQUENCE_COLUMNS
 from ridegrid.sources import table
 from ridegrid.sources.feed import once_per_position, with_decoded
+from ridegrid.sources.parts import Parts
 
 
 def valid_messages(records: DataFrame) -> DataFrame:
@@ -44,10 +50,58 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
+#: Finished micro-batches whose parts are merged together.
+MERGED_BATCHES = 50
+
+
+def judged_records(records: DataFrame, centers: Centers) -> DataFrame:
+    """Every record with its enriched columns, or with the reason why it gets no row in the table.
+
+    Reasons are those of undecodable messages, and ``point`` where no centre can be found.
+    """
+    scored = with_center_coordinates(assign_nearest(with_decoded(records), centers), centers)
+    reason = F.coalesce("reason", F.when(F.col("cid").isNull(), F.lit("point")))
+    return with_row_key(scored).select(*ENRICHED_COLUMNS, *SEQUENCE_COLUMNS, F.col("text").alias("value"), reason.alias("reason"))
+
+
+class Target(NamedTuple):
+    """A table that each micro-batch adds a part to.
+
+    Parts of finished batches are merged by one column and sorted by another.
+    """
+
+    parts: Parts
+    merged_by: tuple[str, str]
+
+
+def write_parts(rows: DataFrame, targets: list[Target], save: Callable[[DataFrame, str], list[str | None]],
+                checkpoint_dir: str, after: Callable[[int], None] | None = None,
+                available_now: bool = False) -> StreamingQuery:
+    """Add a part to every target for each micro-batch of ``rows``.
+
+    ``save`` writes a batch under a name and returns the folder for each target, or None for no rows; ``after`` is
+    called with the batch number once its parts count.
+    """
+    def write(batch: DataFrame, number: int) -> None:
+        name = f"batch={number}"
+        for parts, merged_by in targets:
+            # All earlier batches are finished now; this one may still be repeated.
+            finished = [n for n in parts.current() if n.startswith("batch=") and n != name]
+            if len(finished) >= MERGED_BATCHES:
+                parts.merge(finished, *merged_by)
+        for (parts, _), folder in zip(targets, save(batch, name), strict=True):
+            parts.replace([name], {name: folder} if folder else {})
+        if after:
+            after(number)
+
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer, available_now).start()
+
+
 def start_enrichment(records: DataFrame, centers: Centers, table_path: str, checkpoint_dir: str,
                      quarantine_path: str | None = None, create: bool = False,
                      available_now: bool = False) -> list[StreamingQuery]:
-    """Start the enrichment stream; returns the table query (and the quarantine query).
+    """Start the enrichment stream into a keyed table, and a quarantine if a path is given.
 
     The keyed table must exist unless ``create`` is set: a missing table is a
     configuration error, not something to paper over.
@@ -57,18 +111,40 @@ def start_enrichment(records: DataFrame, centers: Centers, table_path: str, chec
         if not create:
             raise FileNotFoundError(f"keyed table {table_path} does not exist")
         table.create_table(spark, table_path)
-    writer = (enriched_records(records, centers).writeStream
-              .format("parquet").outputMode("append").partitionBy("cid")
-              .option("checkpointLocation", f"{checkpoint_dir}/table")
-              .option("path", table_path))
-    queries = [_trigger(writer, available_now).start()]
+    stored = table.table_parts(spark, table_path)
+    targets, rows = [Target(stored, ("cid", "_id"))], judged_records(records, centers)
     if quarantine_path:
-        qwriter = (quarantined_records(records).writeStream
-                   .format("parquet").outputMode("append")
-                   .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-                   .option("path", quarantine_path))
-        queries.append(_trigger(qwriter, available_now).start())
-    return queries
+        quarantine = Parts(spark, quarantine_path, QUARANTINE)
+        if quarantine.number() is None:
+            quarantine.publish({})
+        targets.append(Target(quarantine, ("partition", "offset")))
+    else:
+        rows = rows.where(F.col("reason").isNull())
+    rows = rows.withColumn("_part", F.when(F.col("reason").isNull(), "table").otherwise("quarantine"))
+
+    def save(batch: DataFrame, name: str) -> list[str | None]:
+        # One write for both: each row goes to one of them.
+        folders = stored.write_split(batch, name)
+        return [folders.get("table"), folders.get("quarantine")][:len(targets)]
+
+    return [write_parts(rows, targets, save, checkpoint_dir, available_now=available_now)]
+
+
+def merge_finished(spark: SparkSession, table_path: str) -> None:
+    """Merge what a stopped stream has left in parts of single batches."""
+    parts = table.table_parts(spark, table_path)
+    parts.merge([n for n in parts.current() if n.startswith("batch=")], "cid", "_id")
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Records that the enrichment stream refused, with their reasons."""
+    return Parts(spark, path, QUARANTINE).read()
+
+
+def lost_offsets(spark: SparkSession, table_path: str, quarantine_path: str) -> DataFrame:
+    """Offset ranges that expired before the stream read them: in neither the table nor the quarantine."""
+    kept = table.read_log(spark, table_path).select("partition", "offset")
+    return offset_gaps(kept.union(read_quarantine(spark, quarantine_path).select("partition", "offset")))
 
 
 def register_log(spark: SparkSession, name: str, path: str, schema: str) -> None:
@@ -97,12 +173,40 @@ def start_append_log(records: DataFrame, centers: Centers, log_path: str, checkp
 def run_to_end(queries) -> None:
     """Wait until all queries have ended; if one fails, stop the others and raise its error."""
     queries = queries if isinstance(queries, list) else [queries]
-    while running := [q for q in queries if q.isActive]:
-        if any(q.exception() is not None for q in queries):
-            break
-        running[0].awaitTermination(1)
-    failed = [q.exception() for q in queries if q.exception() is not None]
-    if failed:
-        for q in queries:
-            q.stop()
-        raise failed[0]
+    try:
+        while running := [q for q in queries if q.isActive]:
+            for query in queries:
+                if query.exception() is not None:
+                    raise query.exception()
+            running[0].awaitTermination(1)
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def drain(queries: list[StreamingQuery]) -> None:
+    """Let continuous queries read all that has arrived, then stop them; for sources that cap their batches."""
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def stop_after(query: StreamingQuery, batches: int) -> int:
+    """Stop a query once it has finished this many batches in this run, wherever it stands; returns their number."""
+    first = None
+    while query.isActive:
+        done = query.lastProgress
+        if done and done.numInputRows:
+            first = done.batchId if first is None else first
+            if done.batchId - first + 1 >= batches:
+                break
+        time.sleep(0.05)
+    query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+    return query.lastProgress.batchId - first + 1 if first is not None else 0

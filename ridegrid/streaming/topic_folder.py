@@ -1,9 +1,8 @@
 """A topic as a folder of envelope rows, for Spark's file source and sink.
 
 Where no broker is available the topic is a folder of Parquet files holding
-``ENVELOPE`` rows.  The file source caps micro-batches by files, so records
-are landed at most ``records_per_file`` to a file; reading one file per
-trigger then caps each micro-batch at that many records.
+``ENVELOPE`` rows.  ``sources.topic_positions`` streams it with a cap on records;
+Spark's own file source takes whole files.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegrid.schemas import ENVELOPE
+from ridegrid.schemas import ENVELOPE, conform
 
 
 def write_messages(messages: DataFrame, folder: str, topic: str = "pickups",
@@ -39,7 +38,6 @@ def land_records(envelopes: DataFrame, folder: str, records_per_file: int | None
     Rows are range-partitioned by position so each file holds a run of
     consecutive offsets of one partition, as a broker's fetch would.
     """
-    rows = envelopes.select([F.col(f.name).cast(f.dataType) for f in ENVELOPE.fields])
-    (rows.repartitionByRange("partition", "offset")
+    (conform(envelopes, ENVELOPE).repartitionByRange("partition", "offset")
      .sortWithinPartitions("partition", "offset")
      .write.mode("append").option("maxRecordsPerFile", records_per_file or 0).parquet(folder))

@@ -69,15 +69,12 @@ def test_two_distinct_points_give_at_most_two_centres(spark):
     assert {(round(a, 6), round(b, 6)) for _, a, b in centers.rows} <= {(41.8, -87.6), (41.9, -87.7)}
 
 
-def test_saving_again_adds_a_version_and_keeps_the_old_one(spark, tmp_path):
-    from ridegrid.sources.models import load_model_centers, model_versions
-    rows = [(41.80, -87.60)] * 10 + [(41.90, -87.70)] * 10
-    train = spark.createDataFrame(rows, "lat double, lon double")
-    path = str(tmp_path / "models")
-    shifted = spark.createDataFrame([(a + 0.5, b) for a, b in rows], "lat double, lon double")
-    first = clustering.save_model(clustering.fit_kmeans(train, k=2), path)
-    newer = clustering.fit_kmeans(shifted, k=2)
-    second = clustering.save_model(newer, path)
-    assert first.endswith("v=0") and second.endswith("v=1")
-    assert model_versions(spark, path) == [0, 1]
-    assert load_model_centers(spark, path) == Centers.from_model(newer)
+def test_saving_again_replaces_the_model(spark, tmp_path):
+    from pyspark.ml.clustering import KMeansModel
+    path = str(tmp_path / "model")
+    for shift in (0.0, 0.5):
+        centers = Centers.of([(0, 41.9 + shift, -87.7), (1, 41.8 + shift, -87.6)])
+        clustering.save_model(clustering.model_of(spark, centers), path)
+        assert Centers.from_model(KMeansModel.load(path)) == centers
+    assert len([f for f in tmp_path.iterdir() if f.name.startswith("model.before-")]) == 1
+    assert not [f for f in tmp_path.iterdir() if f.name.startswith("model.new-")]

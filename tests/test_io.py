@@ -12,6 +12,7 @@ from ridegrid.session import fresh_dir
 from ridegrid.sources import table
 from ridegrid.sources.feed import read_feed
 from ridegrid.sources.trips import read_trips_csv
+from ridegrid.streaming import enrich_stream
 from ridegrid.streaming.topic_folder import land_records
 from tests.helpers import rows_of
 
@@ -107,7 +108,7 @@ def test_train_enrich_report_jobs_end_to_end(spark, small_dir, tmp_path, capsys)
                 available_now=True)
     keyed = table.read_table(spark, table_path)
     assert keyed.count() == keyed.select("_id").distinct().count() > 0
-    assert spark.read.parquet(str(tmp_path / "quarantine")).count() > 0
+    assert enrich_stream.read_quarantine(spark, str(tmp_path / "quarantine")).count() > 0
     jobs.report(spark, table_path)
     assert "rows:" in capsys.readouterr().out
 

@@ -21,7 +21,7 @@ def test_notebook_charts_count_the_enriched_records(spark, small_dir):
         "hour": Counter((r.hr, None, None, None) for r in log),
         "hour_cluster": Counter((r.hr, None, None, r.cid) for r in log),
         "day_cluster": Counter((None, r.day, None, r.cid) for r in log),
-        "base_cluster": Counter((None, None, r.base, r.cid) for r in log),
+        "cluster_base": Counter((None, None, r.base, r.cid) for r in log),
     }
     for chart, expected in want.items():
         got = {(r.hr, r.day, r.base, r.cid): r.ct for r in charts if r.chart == chart}
