@@ -197,16 +197,15 @@ def drain(queries: list[StreamingQuery]) -> None:
 
 
 def stop_after(query: StreamingQuery, batches: int) -> int:
-    """Stop a query once it has finished this many batches in this run, wherever it stands; returns their number."""
-    first = None
-    while query.isActive:
-        done = query.lastProgress
-        if done and done.numInputRows:
-            first = done.batchId if first is None else first
-            if done.batchId - first + 1 >= batches:
-                break
+    """Stop a query once it has finished this many batches in this run, or all that has arrived; returns their number."""
+    done: set[int] = set()
+    while query.isActive and len(done) < batches:
+        waiting = query.status["message"] == "Waiting for data to arrive"
+        done |= {p.batchId for p in query.recentProgress if p.numInputRows}
+        if waiting:
+            break
         time.sleep(0.05)
     query.stop()
     if query.exception() is not None:
         raise query.exception()
-    return query.lastProgress.batchId - first + 1 if first is not None else 0
+    return len(done)
