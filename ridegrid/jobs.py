@@ -10,7 +10,7 @@
 ``train`` reads CSV files with the declared four-column schema (or, with
 ``--landed``, a table of landed lines), keeps rows with usable coordinates,
 splits 70/30 by a seeded hash, fits k-means (k=10, at most 10 iterations),
-saves the model (replacing any old one) and prints its centres.
+saves the model in place of any old one and prints its centres.
 ``enrich`` loads the model once, streams the topic into an existing keyed
 table partitioned by cluster, quarantines undecodable records, and
 checkpoints so a restart neither adds nor loses rows.  ``report`` prints the

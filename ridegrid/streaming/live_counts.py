@@ -58,7 +58,7 @@ def hourly_windows(records: DataFrame, centers: Centers, delay: str = "2 hours",
     """Counts per cluster in one-hour event-time windows, final once the watermark passes.
 
     Pickups more than ``delay`` older than the latest seen are too late and
-    are not counted; each window is written once, when it closes.
+    are not counted.  Windows that grow are written with every micro-batch, and for the last time when they close.
     """
     enriched = enriched_records(once_per_position(records, repeats_within), centers).where(F.col("dt").isNotNull())
     w = F.window("dt", "1 hour")
