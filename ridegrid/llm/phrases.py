@@ -78,7 +78,7 @@ def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.uin
 def phrase_keys(found: words.Words, block: np.ndarray, seed: np.uint64) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each length: keys of the phrases that start at each word, and whether each lies within a piece."""
     pieces = np.cumsum(PIECE_ENDS[block], dtype=np.int32)[found.starts]
-    keys = words.mixed(found.hashes ^ seed)
+    keys = words.mixed(found.hashes * np.uint64(words.BASE) + seed)
     out = [(keys, np.ones(len(keys), bool))]
     for more in range(1, LONGEST):
         keys = words.mixed(keys[:-1] * np.uint64(words.BASE) + found.hashes[more:])

@@ -41,9 +41,9 @@ def plain_phrases(rows, support, most, covered=80):
 
 @pytest.fixture(scope="module")
 def rows():
-    """Invented texts with recurring phrases, odd separators, nulls and repeated rows."""
+    """Invented texts with recurring phrases, words that are names of languages, odd separators, nulls, repeated rows."""
     random = np.random.default_rng(5)
-    names = ["Alpha", "beta", "gamma", "été", "d", "eps", "zeta", "中文"]
+    names = ["Alpha", "und", "en", "été", "d", "eps", "zeta", "中文"]
     made = []
     for i in range(400):
         picked = random.choice(names, 30, p=[.3, .2, .15, .1, .1, .05, .05, .05]).tolist()
