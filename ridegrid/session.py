@@ -68,14 +68,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a file or folder exists, on any Hadoop-compatible file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def versions(spark: SparkSession, path: str, written: str | None = None) -> list[int]:
     """Numbers of the folders ``<path>/v=<n>``; with ``written``, of those that hold this file."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
