@@ -13,7 +13,11 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from itertools import accumulate
 from typing import NamedTuple
 
 import pandas as pd
@@ -96,41 +100,55 @@ def literal_spans(text: str) -> list[Span]:
         assignments.append((target[1], bare if named else None, pieces))
     # A bare word is a name if the text assigns it.  Otherwise one with digits is an unquoted literal.
     assigned = {name for name, _, _ in assignments}
-    literals: dict[str, list[tuple[int, int]]] = {}
+    literals: dict[str, int] = {}
     aliases: list[tuple[str, str]] = []
-    found: list[tuple[str, list[tuple[int, int]]]] = []
-    for name, bare, pieces in assignments:
+    best: dict[int, float] = {}
+
+    def score(name: str, literal: int) -> None:
+        weight = name_weight(name)
+        if weight > 0:
+            best[literal] = max(best.pop(literal, 0.0), weight)
+
+    for place, (name, bare, _) in enumerate(assignments):
         if bare is not None and bare != name and bare in assigned:
             aliases.append((name, bare))
         elif bare is None or any(c.isdigit() for c in bare):
-            literals[name] = pieces
-            found.append((name, pieces))
+            literals[name] = place
+            score(name, place)
+    for name, literal in follow_aliases(literals, aliases):
+        score(name, literal)
     weights: dict[tuple[int, int], float] = {}
-    values: dict[tuple[int, int], str] = {}
+    values: dict[tuple[int, int], float] = {}
+    for literal, weight in best.items():
+        pieces = assignments[literal][2]
+        value = literal_weight("".join(text[a:b] for a, b in pieces))
+        for piece in pieces:
+            weights[piece] = max(weights.get(piece, 0.0), weight)
+            values[piece] = value
+    return [Span("literal", *piece) for piece, weight in weights.items()
+            if piece[0] < piece[1] and weight * values[piece] >= THRESHOLD]
 
-    def score(name: str, pieces: list[tuple[int, int]]) -> None:
-        weight = name_weight(name)
-        if weight > 0:
-            whole = "".join(text[a:b] for a, b in pieces)
-            for piece in pieces:
-                weights[piece] = max(weights.get(piece, 0.0), weight)
-                values[piece] = whole
 
-    for name, pieces in found:
-        score(name, pieces)
+def follow_aliases(literals: dict[str, int], aliases: list[tuple[str, str]]) -> Iterator[tuple[str, int]]:
+    """Each alias ``name, other`` that leads to a literal, as ``name, literal``; aliases in a circle lead to none.
+
+    A name with a literal of its own keeps it for those that take it over; otherwise the first one found counts.
+    Aliases count as read from top to bottom, again and again; each is looked at once, when its other name is known.
+    """
     known = dict(literals)
-    pending, grew = aliases, True
-    while pending and grew:
-        later = []
-        for name, other in pending:
-            if other in known:
-                known.setdefault(name, known[other])
-                score(name, known[other])
-            else:
-                later.append((name, other))
-        pending, grew = later, len(later) < len(pending)
-    return [Span("literal", *piece) for piece, weight in weights.items()
-            if piece[0] < piece[1] and weight * literal_weight(values[piece]) >= THRESHOLD]
+    waiting: dict[str, list[int]] = defaultdict(list)
+    for place, (_, other) in enumerate(aliases):
+        waiting[other].append(place)
+    due = [(0, place) for other in known for place in waiting.pop(other, ())]
+    heapify(due)
+    while due:
+        reading, place = heappop(due)
+        name, other = aliases[place]
+        yield name, known[other]
+        if name not in known:
+            known[name] = known[other]
+            for later in waiting.pop(name, ()):
+                heappush(due, (reading + (later < place), later))
 
 
 def find_secrets(text: str | None) -> list[Span]:
@@ -145,8 +163,10 @@ def find_secrets(text: str | None) -> list[Span]:
     if "AKIA" in text:
         spans += [Span("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [Span("hex", *m.span()) for m in HEX.finditer(text)]
-    base = tuple(spans)
-    spans += [s for s in literal_spans(text) if not any(b.start <= s.start and s.end <= b.end for b in base)]
+    spans.sort(key=lambda s: s.start)
+    starts = [s.start for s in spans]
+    reach = list(accumulate((s.end for s in spans), max, initial=0))
+    spans += [s for s in literal_spans(text) if reach[bisect_right(starts, s.start)] < s.end]
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 

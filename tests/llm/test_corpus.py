@@ -4,6 +4,7 @@ import base64
 import hashlib
 import math
 import os
+import time
 import zlib
 from collections import Counter
 
@@ -63,6 +64,18 @@ def test_whole_literals_and_names_with_digits():
     assert literals == ["q8Zt5LmW0xR2", "q8Zt5LmW0xR7"]
 
 
+def test_long_texts_of_assignments_and_long_chains_of_constants():
+    # Invented secrets: each line has one, and a constant reaches its literal through twenty thousand others.
+    lines = "".join(f'password = "q8Zt5LmW{i:08d}!x"\n' for i in range(20_000))
+    chain = "".join(f"c{i} = c{i + 1}\n" for i in range(20_000)) + 'c20000 = "q8Zt5LmW0xR2"\npassword = c0\n'
+    started = time.process_time()
+    assert len(secrets.find_secrets(lines)) == 40_000
+    assert [chain[s.start:s.end] for s in secrets.find_secrets(chain)] == ["q8Zt5LmW0xR2"]
+    assert time.process_time() - started < 10
+    assert list(secrets.follow_aliases({"a": 0}, [("x", "y"), ("y", "x"), ("p", "q"), ("q", "a"), ("a", "q")])) == [
+        ("q", 0), ("a", 0), ("p", 0)]
+
+
 def test_archives_round_trip(spark):
     same = "<p>" + "é" * 80
     rows = [(5, "u5", same), (3, None, same), (9, "u\n9", same), (1, "u1", None), (2, "u2", ""), (4, "u4", "short"),
