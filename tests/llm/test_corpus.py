@@ -184,6 +184,36 @@ def test_single_partners_in_a_large_template_group_are_found(spark):
     assert [found[i]["component_id"] for i in range(len(texts))] == [i - i % 2 for i in range(len(texts))]
 
 
+def test_documents_edited_at_the_same_places_are_linked(spark):
+    # Invented documents of one template.  Two at a time lack the same four words of it and have nothing else in
+    # common that the others do not have; they are alike by about 0.83, the others by about 0.7.
+    template, pairs, texts = [f"w{i}" for i in range(163)], 5000, []
+    random = np.random.default_rng(5)
+    for pair in range(pairs):
+        places = random.choice(np.arange(0, 160, 4), 4, replace=False) + random.integers(0, 4)
+        for k in range(2):
+            words = list(template)
+            for place in places:
+                words[place] = f"e{pair}x{k}x{place}"
+            texts.append(" ".join(words))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(near_duplicates.near_duplicates(frame, width=4))
+    linked = sum(found[2 * i]["component_id"] == found[2 * i + 1]["component_id"] for i in range(pairs))
+    assert linked >= 0.99 * pairs, linked
+
+
+def test_odd_counts_tell_how_many_shingles_are_not_shared():
+    values = RANDOM.integers(0, 1 << 63, 2200, dtype=np.uint64)
+    for size in (9, 90, 900):
+        # Eight ninths of either set are shared: 0.8 of the union.
+        first, second = values[:size], values[size // 9:size + size // 9]
+        differ = np.bitwise_count(near_duplicates.parities(first) ^ near_duplicates.parities(second)).sum()
+        assert differ <= near_duplicates.most_odd(np.array([2 * size]), 80)[0]
+        if size < 900:
+            apart = np.bitwise_count(near_duplicates.parities(first) ^ near_duplicates.parities(values[-size:])).sum()
+            assert apart > near_duplicates.most_odd(np.array([2 * size]), 80)[0]
+
+
 def test_similar_vectors_against_all_pairs(spark):
     base = RANDOM.normal(size=(40, 16))
     rows = [*base, *(base[:10] + RANDOM.normal(size=(10, 16)) * 0.05), base[0], base[0]]
