@@ -92,3 +92,11 @@ def test_chart_history_does_not_depend_on_batches(spark, small_dir, monkeypatch,
             total[group] += 1
             want[minute, *group] = total[group]
     assert got == want
+def test_charts_catch_up_in_a_few_updates(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(streams, "RECORDS_PER_UPDATE", 10)
+    monkeypatch.setattr(streams, "UPDATES", 3)
+    seen = []
+    streams.run_live_charts(spark, small_dir, "catching_up", after=seen.append)
+    assert 2 <= len(seen) <= 4
+
+
