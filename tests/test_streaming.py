@@ -8,7 +8,7 @@ from ridegrid.plans import keyed, streams
 from ridegrid.plans.history import centers_of
 from ridegrid.session import fresh_dir
 from ridegrid.sources import table
-from ridegrid.streaming import enrich_stream, first_per_key, live_counts
+from ridegrid.streaming import enrich_stream, first_per_key, live_counts, state_partitions
 from ridegrid.streaming.sinks import write_updates
 from ridegrid.streaming.topic_folder import land_records
 from tests.helpers import rows_of
@@ -68,6 +68,15 @@ def test_live_counts_survive_restart(spark, small_dir):
     assert rows_of(got) == rows_of(want)
 
 
+def test_state_is_kept_on_disk(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    with state_partitions(spark, 3):
+        assert spark.conf.get(key).endswith("RocksDBStateStoreProvider")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get(key) == before
+
+
 def test_first_per_key_keeps_earliest_even_when_it_arrives_late(spark, small_dir):
     """A key re-sent in an early file and first sent in a later one keeps the earlier record."""
     rows = [
