@@ -56,6 +56,19 @@ def test_a_merge_rewrites_only_changed_clusters(spark):
     assert parts.read(number=0).where("_id = '1_0'").first().lat == 1.0  # the version before can still be read
 
 
+def test_a_merge_leaves_other_publish_times_unwritten(spark):
+    day = 24 * 3_600_000
+    rows = spark.createDataFrame([(f"1_{i * day}", None, 1.0, 2.0, "B", 1, 1.0, 2.0) for i in range(5)]
+                                 + [("1_x", None, 1.0, 2.0, "B", 1, 1.0, 2.0)], ENRICHED)
+    parts = Parts(spark, fresh_dir(spark, "times"), ENRICHED)
+    parts.publish(parts.write_by(rows, "cid", "_id", upkeep.span()))
+    before = parts.current()
+    update = spark.createDataFrame([(f"1_{day}", None, 9.0, 2.0, "B", 1, 1.0, 2.0), (f"1_{day + 1}", None, 1.0, 2.0, "B", 1, 1.0, 2.0)],
+                                   ENRICHED)
+    assert [(r["added"], r["changed"], r["same"]) for r in upkeep.merge_delivery(parts, update)] == [(1, 1, 0)]
+    assert len(before) == 6 and len(set(before) - set(parts.current())) == 1 and parts.read().count() == 7
+
+
 def test_the_better_model_is_kept(spark, small_dir):
     folder = fresh_dir(spark, "model")
     rows = {r.model: r for r in upkeep.refresh_saved_model(spark, small_dir, folder).collect()}
@@ -79,6 +92,14 @@ def test_charts_change_between_batches(spark, small_dir):
     assert {r.cid: r.ct for r in live.now().where("chart = 'cluster'").collect()} == seen[-1]
 
 
+def test_charts_catch_up_in_a_few_updates(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(streams, "RECORDS_PER_UPDATE", 10)
+    monkeypatch.setattr(streams, "UPDATES", 3)
+    seen = []
+    streams.run_live_charts(spark, small_dir, "catching_up", after=seen.append)
+    assert 2 <= len(seen) <= 4
+
+
 @pytest.mark.parametrize("cap", [700, 10**6])
 def test_chart_history_does_not_depend_on_batches(spark, small_dir, monkeypatch, cap):
     monkeypatch.setattr(streams.run_live_charts, "__defaults__", (cap, None))
@@ -92,11 +113,3 @@ def test_chart_history_does_not_depend_on_batches(spark, small_dir, monkeypatch,
             total[group] += 1
             want[minute, *group] = total[group]
     assert got == want
-def test_charts_catch_up_in_a_few_updates(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(streams, "RECORDS_PER_UPDATE", 10)
-    monkeypatch.setattr(streams, "UPDATES", 3)
-    seen = []
-    streams.run_live_charts(spark, small_dir, "catching_up", after=seen.append)
-    assert 2 <= len(seen) <= 4
-
-
