@@ -72,6 +72,18 @@ def shingle_hashes(text: str | None, width: int) -> np.ndarray:
     return np.unique(mixed)
 
 
+def pack(shingles: np.ndarray) -> bytes:
+    """The sorted hashes in six bytes each, which tell the shingles of two texts apart as surely as eight."""
+    return (shingles >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """Hashes as ``pack`` has left them, with zeros in the two bytes that are not kept."""
+    values = np.zeros((len(packed) // 6, 8), np.uint8)
+    values[:, 2:] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return values.view("<u8")[:, 0]
+
+
 def signature(shingles: np.ndarray) -> np.ndarray:
     """Least value of each hash function over the shingles, as 32-bit integers."""
     least = np.full(HASHES, np.iinfo(np.uint64).max)
@@ -212,14 +224,14 @@ def neighbours(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.Dat
         told = known[-WINDOW:]
 
 
-def similar_sets(first: Column, second: Column, percent: int, kind: str = "u8") -> Column:
-    """Whether two sorted arrays of distinct values share at least this percentage of their union."""
+def similar_sets(first: Column, second: Column, percent: int) -> Column:
+    """Whether two packed sets share at least this percentage of their union."""
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         out = []
         for a, b in zip(left, right, strict=True):
-            a, b = np.frombuffer(a, kind), np.frombuffer(b, kind)
+            a, b = unpack(a), unpack(b)
             places = np.minimum(np.searchsorted(a, b), len(a) - 1)
             shared = int((a[places] == b).sum())
             out.append(100 * shared >= percent * (len(a) + len(b) - shared))
@@ -240,7 +252,7 @@ def rare_shingle_pairs(sets: DataFrame, percent: int) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = np.zeros(1 << COUNTER_BITS, np.int64)
         for batch in batches:
-            places = (np.frombuffer(b"".join(batch["shingles"]), np.uint64) * MIX) >> shift
+            places = (unpack(b"".join(batch["shingles"])) * MIX) >> shift
             np.add.at(totals, places.astype(np.int64), 1)
         counter = np.flatnonzero(totals)
         for start in range(0, len(counter), 100_000):
@@ -258,7 +270,7 @@ def rare_shingle_pairs(sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             members, kept = [], []
             for member, held in zip(batch["doc_id"], batch["shingles"], strict=True):
-                values = np.frombuffer(held, np.uint64)
+                values = unpack(held)
                 known = shared.value[((values * MIX) >> shift).astype(np.int64)]
                 first = np.lexsort((values, known))[:len(values) - -(-percent * len(values) // 100) + 1]
                 # A count of one is this document's own.
@@ -287,7 +299,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     @F.pandas_udf("binary")
     def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_hashes(t, width).tobytes() for t in texts], dtype=object)
+        return pd.Series([pack(shingle_hashes(t, width)) for t in texts], dtype=object)
 
     sketches = stored(documents.select("doc_id", sketch(F.col("text"), width).alias("s")).select("doc_id", "s.*"),
                       "sketches")

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridegrid.llm import (archives, language, mixing, near_duplicates, passages, quality, scoring, secrets,
+from ridegrid.llm import (archives, components, language, mixing, near_duplicates, passages, quality, scoring, secrets,
                           similar_vectors, tokens)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, target string"
@@ -202,6 +202,14 @@ def test_documents_edited_at_the_same_places_are_linked(spark):
     assert linked >= 0.99 * pairs, linked
 
 
+def test_links_of_a_dense_group_are_thinned(spark):
+    pairs = [(a, b) for a in range(60) for b in range(a)] + [(100, 101), (101, 102), (102, 100), (59, 100)]
+    links = spark.createDataFrame(pairs, "a long, b long").repartition(2)
+    thinned = components.joining_links(links)
+    assert thinned.count() <= 2 * 62 and {r.component for r in components.connected_components(thinned).collect()} == {0}
+    assert components.connected_components(links).count() == 62
+
+
 def test_odd_counts_tell_how_many_shingles_are_not_shared():
     values = RANDOM.integers(0, 1 << 63, 2200, dtype=np.uint64)
     for size in (9, 90, 900):
