@@ -2,21 +2,19 @@
 
 A document is the set of its word shingles.  Documents with equal sets are one class from the start.  The
 signatures of the classes are sorted in several orders, each starting at another hash function.  Documents
-that share the longest prefixes stand next to each other, however deep a region must be read to tell its
-members apart, so no depth and no bucket size is fixed.  In each order, a document is compared with the
-neighbours in a window by signature; its next neighbour and the most similar one of each part of the window
-become candidates if they look similar enough.
-
-Among thousands of documents made from one template, a partner may stand outside every window.  Documents of
-such crowded regions are sorted once more, by where their signatures depart from what most of the region has:
-documents that lack the same parts of the template meet there, whatever stands in place of those parts.  They
-are also joined on their rarest shingles, so documents that add the same words to the template meet too.
-Candidates are confirmed by the exact similarity of their full sets, and the links are joined to components.
+whose first signature values are equal in some order form a region there.  They stand next to each other, and
+are compared with the neighbours in a window by signature.
+
+A first round confirms what small regions have in common and links each document of a large one with the next.
+That joins nearly all near copies, however many there are.  A second round compares every pair of a region that
+the first one has left in different components, so no partner is lost in a large region.  Regions beyond a fixed
+size are cut into blocks, whose pairs of blocks are compared by different tasks.  Links are confirmed by the exact
+similarity of full sets, and joined to components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -34,23 +32,22 @@ ORDERS = 12
 DEPTH = 8
 #: Neighbours on either side that a document is compared with in each order.
 WINDOW = 48
-#: Distances over which a document keeps one best match on either side.
-PART = 8
 #: Share of equal signature values from which a pair is confirmed.  An estimate from 128 values of a pair at
 #: 0.8 lies below this once in 3,000 times, and every pair has several chances.
 LEAST_ESTIMATE = 0.68
-#: Pairs below this estimate are all confirmed where no region is crowded; above it, one best match is a true one.
+#: Pairs from this estimate on are mostly joined by their neighbours; the second round looks at those that are not.
 SURE_ESTIMATE = 0.9
 #: Signature values that the documents of a region share.  Of pairs at 0.8, one in 5,000 shares none of the regions.
 REGION = 3
-#: A shingle that more documents of crowded regions have belongs to a template and tells no pair apart.
-SHARERS = 100
+#: Documents of a region that one task compares with as many others, and pairs compared at a time.
+BLOCK = 8_192
+PAIRS_AT_ONCE = 1 << 20
 #: Bits that tell how many shingles two sets do not share.
 PARITIES = 512
+#: The same where full sets are at hand.
+WIDE_PARITIES = 4096
 #: Bytes of a row's sketch: the last byte of each signature value, the parities, the size of the set.
 SKETCH = HASHES + PARITIES // 8 + 4
-#: Bits of a shingle's hash that choose its counter.
-COUNTER_BITS = 22
 MIX = np.uint64(0x9E3779B97F4A7C15)
 COEFFICIENTS = np.random.default_rng(5043).integers(0, 1 << 63, (2, HASHES, 1), dtype=np.uint64) | np.uint64(1)
 
@@ -93,13 +90,13 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(">u4")
 
 
-def parities(shingles: np.ndarray) -> np.ndarray:
-    """Bits that say for each of ``PARITIES`` parts of the hash range whether it holds an odd number of shingles.
+def parities(shingles: np.ndarray, parts: int = PARITIES) -> np.ndarray:
+    """Bits that say for each of so many parts of the hash range whether it holds an odd number of shingles.
 
     Shared shingles cancel out between two sets, so the bits that differ count those that are not shared.
     """
-    places = (shingles * MIX) >> np.uint64(64 - PARITIES.bit_length() + 1)
-    return np.packbits(np.bincount(places.astype(np.int64), minlength=PARITIES) & 1)
+    places = (shingles * MIX) >> np.uint64(64 - parts.bit_length() + 1)
+    return np.packbits(np.bincount(places.astype(np.int64), minlength=parts) & 1)
 
 
 def most_odd(sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -128,100 +125,82 @@ def sketch(text: Column, width: int) -> Column:
     return sketches(text)
 
 
-def forest(classes: DataFrame) -> DataFrame:
-    """``tree, prefix, member, sketch``: each class once in every order, sorted within and across partitions."""
+def orders(count: int) -> Column:
+    """``tree, prefix`` for each order: the first ``count`` values of the signature, read from another place."""
     step = 4 * (HASHES // ORDERS)
     twice = F.concat("signature", "signature")
-    trees = F.array(*(F.struct(F.lit(t).alias("tree"), F.substring(twice, t * step + 1, 4 * DEPTH).alias("prefix"))
-                      for t in range(ORDERS)))
-    return in_order(classes.select("member", "sketch", F.explode(trees).alias("t")).select("t.*", "member", "sketch"))
+    return F.array(*(F.struct(F.lit(t).alias("tree"), F.substring(twice, t * step + 1, 4 * count).alias("prefix"))
+                     for t in range(ORDERS)))
 
 
-def in_order(rows: DataFrame) -> DataFrame:
+def forest(classes: DataFrame) -> DataFrame:
+    """``tree, prefix, member, sketch``: each class once in every order, sorted within and across partitions."""
     keys = ["tree", "prefix", F.xxhash64("member")]
+    rows = classes.select("member", "sketch", F.explode(orders(DEPTH)).alias("t")).select("t.*", "member", "sketch")
     return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
-def departures(sketches: np.ndarray, tree: int) -> np.ndarray:
-    """Sort keys of a region's documents: signature places where they differ from most, with the values there.
-
-    A value that hardly any other document of the region has comes from words of the document's own and is left out.
-    What remains are the next values behind those that the document lacks.  Each tree looks at the places in another
-    order and takes the first ``DEPTH``.
-    """
-    cells = sketches + 256 * np.arange(HASHES)
-    counts = np.bincount(cells.ravel(), minlength=256 * HASHES)
-    most = counts.reshape(HASHES, 256).max(axis=1)
-    # Values of single documents fall on 256 bytes evenly; four times as many are no coincidence.
-    chance = 2 + (len(sketches) - most) / 64
-    seen = counts[cells]
-    order = np.random.default_rng(tree).permutation(HASHES)
-    telling = ((seen < most) & (seen > chance))[:, order]
-    places = np.sort(np.where(telling, np.arange(HASHES), HASHES), axis=1)[:, :DEPTH]
-    values = np.take_along_axis(sketches, np.append(order, 0)[places], axis=1)
-    return np.stack([places, np.where(places < HASHES, values, 0)], axis=2).astype(np.uint8).reshape(len(sketches), -1)
+def opened(sketches: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of the signatures, parities as 64-bit words, and sizes of the sets."""
+    held = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), SKETCH)
+    return (held[:, :HASHES].copy(), held[:, HASHES:-4].copy().view(np.uint64),
+            held[:, -4:].copy().view(np.uint32)[:, 0].astype(np.int64))
 
 
 def neighbours(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
-    """Pairs of a sorted partition that look similar: each row with the next one, and with its best matches.
+    """Pairs ``a, b`` of a sorted partition that look similar, and ``tree, region`` where there may be more.
 
-    A row whose region reaches beyond its window is also returned as a pair with itself, with its place in the
-    order by departures from the region.
+    Those are regions that reach beyond a window or the partition, or have similar pairs that are not returned.
     """
-    tail, told = None, np.zeros(0, bool)
+    tail = None
+
+    def regions(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.drop_duplicates().assign(a=None, b=None)[["a", "b", "tree", "region"]]
+
     for batch in batches:
-        if tail is not None:
+        if not len(batch):
+            continue
+        batch["region"] = [x[:4 * REGION] for x in batch["prefix"]]
+        if tail is None:
+            yield regions(batch[["tree", "region"]].iloc[:1])
+        else:
             batch = pd.concat([tail, batch], ignore_index=True)
         fresh = 0 if tail is None else len(tail)
         tail = batch.iloc[-WINDOW:]
-        tree, member = batch["tree"].to_numpy(), batch["member"].to_numpy()
-        held = np.frombuffer(b"".join(batch["sketch"]), np.uint8).reshape(len(batch), SKETCH)
-        sketches, sizes = held[:, :HASHES].copy(), held[:, -4:].copy().view(np.uint32)[:, 0].astype(np.int64)
-        odd = held[:, HASHES:-4].copy().view(np.uint64)
-        head = np.frombuffer(b"".join(x[:4] for x in batch["prefix"]), np.uint32)
-        region = np.array([x[:4 * REGION] for x in batch["prefix"]], dtype=object)
+        tree, member, region = (batch[c].to_numpy() for c in ("tree", "member", "region"))
+        sketches, odd, sizes = opened(batch["sketch"])
+        head = np.frombuffer(b"".join(x[:4] for x in region), np.uint32)
         far = np.flatnonzero((tree[:-WINDOW] == tree[WINDOW:]) & (region[:-WINDOW] == region[WINDOW:]))
         crowded = np.zeros(len(batch), bool)
         crowded[far] = crowded[far + WINDOW] = True
-        pairs, matches = [], []
+        more, pairs = crowded.copy(), []
         for gap in range(1, min(WINDOW, len(batch) - 1) + 1):
             first = np.flatnonzero((tree[:-gap] == tree[gap:]) & (head[:-gap] == head[gap:]))
             first = first[first + gap >= fresh]
             if not len(first):
                 break
-            if gap % PART == 1:
-                best, match = np.zeros(len(batch)), np.full(len(batch), -1)
-                matches.append(match)
             apart = np.bitwise_count(odd[first] ^ odd[first + gap]).sum(axis=1)
             first = first[apart <= most_odd(sizes[first] + sizes[first + gap], percent)]
             equal = (sketches[first] == sketches[first + gap]).mean(axis=1)
-            close = equal >= LEAST_ESTIMATE
-            first, equal = first[close], equal[close]
-            every = (gap == 1) | ((equal < SURE_ESTIMATE) & ~(crowded[first] & crowded[first + gap]))
-            pairs.append((first[every], first[every] + gap))
-            for here, there in ((first, first + gap), (first + gap, first)):
-                better = equal > best[here]
-                best[here[better]], match[here[better]] = equal[better], there[better]
-        for match in matches:
-            found = np.flatnonzero(match >= 0)
-            pairs.append((found, match[found]))
+            first, equal = first[equal >= LEAST_ESTIMATE], equal[equal >= LEAST_ESTIMATE]
+            told = (gap == 1) | ((equal < SURE_ESTIMATE) & ~(crowded[first] | crowded[first + gap]))
+            pairs.append(first[told] + np.array([[0], [gap]]))
+            left = first[~told]
+            more[left[region[left] == region[left + gap]]] = True
         if pairs:
-            a, b = (member[np.concatenate(x)] for x in zip(*pairs, strict=True))
+            a, b = member[np.concatenate(pairs, axis=1)]
             yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates().assign(
-                tree=None, prefix=None, sketch=None)
-        borders = np.flatnonzero((tree[1:] != tree[:-1]) | (region[1:] != region[:-1])) + 1
-        known = np.zeros(len(batch), bool)
-        known[:fresh] = told
-        for rows in np.split(np.arange(len(batch)), borders):
-            if not crowded[rows[0]]:
-                continue
-            keys, new = departures(sketches[rows], tree[rows[0]]), ~known[rows]
-            known[rows] = True
-            rows = rows[new]
-            yield pd.DataFrame({"a": member[rows], "b": member[rows], "tree": tree[rows],
-                                "prefix": [h.tobytes() + k.tobytes() for h, k in zip(head[rows], keys[new], strict=True)],
-                                "sketch": batch["sketch"].iloc[rows].to_numpy()})
-        told = known[-WINDOW:]
+                tree=None, region=None)
+        yield regions(batch.loc[more, ["tree", "region"]])
+    if tail is not None:
+        yield regions(tail[["tree", "region"]].iloc[-1:])
+
+
+def share(first: np.ndarray, second: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share at least this percentage of their union."""
+    places = np.minimum(np.searchsorted(first, second), len(first) - 1)
+    shared = int((first[places] == second).sum())
+    return 100 * shared >= percent * (len(first) + len(second) - shared)
 
 
 def similar_sets(first: Column, second: Column, percent: int) -> Column:
@@ -229,65 +208,126 @@ def similar_sets(first: Column, second: Column, percent: int) -> Column:
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for a, b in zip(left, right, strict=True):
-            a, b = unpack(a), unpack(b)
-            places = np.minimum(np.searchsorted(a, b), len(a) - 1)
-            shared = int((a[places] == b).sum())
-            out.append(100 * shared >= percent * (len(a) + len(b) - shared))
-        return pd.Series(out, dtype=bool)
+        return pd.Series([share(unpack(a), unpack(b), percent) for a, b in zip(left, right, strict=True)], dtype=bool)
 
     return similar(first, second)
 
 
-def rare_shingle_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: pairs of ``doc_id, shingles`` that share one of the rarest shingles of both.
+def pairs_apart(rows: pd.DataFrame, percent: int) -> Iterator[pd.DataFrame]:
+    """``a, b, a_component, b_component, equal``: pairs of a region's documents that look similar across components.
 
-    If sets are ordered from rare to common, similar ones meet within the part that may be missing from the other,
-    and one more.  Any order serves that all sets share: here by counters that several shingles may have in common.
+    If the rows are of two blocks, only pairs of one and the other count.
     """
-    spark = sets.sparkSession
-    shift = np.uint64(64 - COUNTER_BITS)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros(1 << COUNTER_BITS, np.int64)
-        for batch in batches:
-            places = (unpack(b"".join(batch["shingles"])) * MIX) >> shift
-            np.add.at(totals, places.astype(np.int64), 1)
-        counter = np.flatnonzero(totals)
-        for start in range(0, len(counter), 100_000):
-            part = counter[start:start + 100_000]
-            yield pd.DataFrame({"counter": part, "n": totals[part]})
-
-    # Documents of a region lie in a few files; dealt out evenly, no task counts much more than another.
-    found = (sets.repartition("doc_id").mapInPandas(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n"))
-             .where("n > 1").select("counter", F.least("n", F.lit(2 ** 31 - 1)).cast("int").alias("n")).toPandas())
-    counts = np.ones(1 << COUNTER_BITS, np.int32)
-    counts[found["counter"].to_numpy(np.int64)] = found["n"]
-    shared = spark.sparkContext.broadcast(counts)
-
-    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    rows = rows.sort_values("component", ignore_index=True)
+    member, component, block = (rows[c].to_numpy() for c in ("member", "component", "block"))
+    sketches, odd, sizes = opened(rows["sketch"])
+    two, most = rows["low"].iloc[0] != rows["high"].iloc[0], most_odd(2 * sizes.max(), percent)
+    after = np.searchsorted(component, component, "right")
+    start = 0
+    while start < len(rows) and after[start] < len(rows):
+        begin = after[start]
+        end = min(start + max(1, PAIRS_AT_ONCE // (len(rows) - begin)), len(rows))
+        apart = np.zeros((end - start, len(rows) - begin), np.uint16)
+        for word in range(odd.shape[1]):
+            apart += np.bitwise_count(odd[start:end, word, None] ^ odd[None, begin:, word])
+        first, second = np.nonzero(apart <= most)
+        found = apart[first, second]
+        first, second = first + start, second + begin
+        good = (component[first] < component[second]) & (found <= most_odd(sizes[first] + sizes[second], percent))
+        if two:
+            good &= block[first] != block[second]
+        first, second = first[good], second[good]
+        equal = (sketches[first] == sketches[second]).mean(axis=1)
+        yield pd.DataFrame({"a": member[first], "b": member[second], "a_component": component[first],
+                            "b_component": component[second], "equal": equal})[equal >= LEAST_ESTIMATE]
+        start = end
+
+
+def best_of_each(pairs: pd.DataFrame) -> pd.DataFrame:
+    """The most similar pair of each document."""
+    ranked = pairs.sort_values("equal", ascending=False, kind="stable")
+    return ranked[~ranked["a"].duplicated() | ~ranked["b"].duplicated()]
+
+
+def best_pairs(rows: pd.DataFrame, percent: int) -> Iterator[pd.DataFrame]:
+    """``a, b, a_component, b_component``: each document with what looks most like it in another component."""
+    found = [best_of_each(part) for part in pairs_apart(rows, percent)]
+    if found:
+        yield best_of_each(pd.concat(found)).drop(columns="equal")
+
+
+def true_links(rows: pd.DataFrame, percent: int) -> Iterator[pd.DataFrame]:
+    """``a_component, b_component``: components with documents whose ``shingles`` are similar enough."""
+    rows = rows.sort_values("member")
+    members, sets, linked = rows["member"].to_numpy(), [unpack(s) for s in rows["shingles"]], set()
+    sizes, odd = np.array([len(s) for s in sets]), np.stack([parities(s, WIDE_PARITIES) for s in sets]).view(np.uint64)
+    for part in pairs_apart(rows, percent):
+        for start in range(0, len(part), 1 << 16):
+            pairs = part.iloc[start:start + (1 << 16)]
+            first, second = np.searchsorted(members, pairs["a"]), np.searchsorted(members, pairs["b"])
+            # Never more bits differ than shingles, so this leaves out no similar pair.
+            apart = np.bitwise_count(odd[first] ^ odd[second]).sum(axis=1, dtype=np.int64)
+            near = np.flatnonzero((100 + percent) * apart <= (100 - percent) * (sizes[first] + sizes[second]))
+            for k, *both in zip(near, pairs["a_component"].to_numpy()[near], pairs["b_component"].to_numpy()[near], strict=True):
+                if tuple(both) not in linked and share(sets[first[k]], sets[second[k]], percent):
+                    linked.add(tuple(both))
+    yield pd.DataFrame(list(linked), columns=["a_component", "b_component"], dtype=np.int64)
+
+
+def within_regions(members: DataFrame, look: Callable[[pd.DataFrame], Iterator[pd.DataFrame]], found: str) -> DataFrame:
+    """What ``look`` finds in regions of ``tree, region, member, component, sketch`` that have several components.
+
+    It is given a region's rows, or those of two blocks of a large one at a time: every pair of rows meets.
+    """
+    keys = ["tree", "region", "low", "high"]
+    mixed = (members.groupBy(F.col("tree").alias("of_tree"), F.col("region").alias("of_region"))
+             .agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("component").alias("least"),
+                  F.max("component").alias("most")).where("least < most"))
+    cells = (members.join(mixed, (F.col("tree") == F.col("of_tree")) & (F.col("region") == F.col("of_region")))
+             .withColumn("block", F.pmod(F.xxhash64("member"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+             .select("low", "high", "block", *members.columns))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
         for batch in batches:
-            members, kept = [], []
-            for member, held in zip(batch["doc_id"], batch["shingles"], strict=True):
-                values = unpack(held)
-                known = shared.value[((values * MIX) >> shift).astype(np.int64)]
-                first = np.lexsort((values, known))[:len(values) - -(-percent * len(values) // 100) + 1]
-                # A count of one is this document's own.
-                first = first[known[first] > 1]
-                members.append(np.full(len(first), member))
-                kept.append(values[first].view(np.int64))
-            if members:
-                yield pd.DataFrame({"member": np.concatenate(members), "shingle": np.concatenate(kept)})
-
-    rare = stored(sets.mapInPandas(rarest, "member long, shingle long"), "rarest-shingles")
-    telling = few_ids(rare.groupBy(F.col("shingle").alias("telling")).count()
-                      .where(F.col("count").between(2, SHARERS)).select("telling"), "telling-shingles")
-    # Shingles of one passage have the same documents, which are paired once.
-    groups = (rare.join(telling, F.col("shingle") == F.col("telling"), "left_semi").groupBy("shingle")
-              .agg(F.sort_array(F.collect_list("member")).alias("members")).select("members").distinct())
-    return (groups.select("members", F.explode("members").alias("a")).select("a", F.explode("members").alias("b"))
-            .where("a < b").distinct())
+            batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            borders = np.flatnonzero((batch[keys] != batch[keys].shift()).any(axis=1))
+            for start, end in zip(borders[:-1], borders[1:], strict=True):
+                yield from look(batch.iloc[start:end])
+            held = batch.iloc[borders[-1]:] if len(borders) else None
+        if held is not None:
+            yield from look(held)
+
+    # Comparing takes long for few bytes: a fixed number of tasks keeps small partitions from being merged.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cells.repartition(tasks, *keys).sortWithinPartitions(*keys).mapInPandas(compare, found).distinct()
+
+
+def candidate_sets(pairs: DataFrame, documents: DataFrame, width: int) -> DataFrame:
+    """``doc_id, shingles`` of all documents in pairs ``a, b``."""
+
+    @F.pandas_udf("binary")
+    def shingles(texts: pd.Series) -> pd.Series:
+        return pd.Series([pack(shingle_hashes(t, width)) for t in texts], dtype=object)
+
+    wanted = few_ids(pairs.select(F.explode(F.array("a", "b")).alias("id")), "candidate-ids")
+    return stored(documents.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("id"), "left_semi")
+                  .select("doc_id", shingles("text").alias("shingles")), "candidate-sets")
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose full shingle sets share at least ``percent`` of their union."""
+    return (pairs.join(sets.toDF("a_id", "a_set"), F.col("a") == F.col("a_id"))
+            .join(sets.toDF("b_id", "b_set"), F.col("b") == F.col("b_id"))
+            .where(similar_sets(F.col("a_set"), F.col("b_set"), percent)).select(*pairs.columns))
+
+
+def renamed(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    """Rows with the component that theirs has become part of."""
+    return (rows.join(joined.toDF("part", "whole"), F.col("component") == F.col("part"), "left")
+            .withColumn("component", F.coalesce("whole", "component")).select(*rows.columns))
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -297,10 +337,6 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     is its smallest doc_id, and that document is kept.  Null and empty texts have no shingles and no links.
     """
 
-    @F.pandas_udf("binary")
-    def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([pack(shingle_hashes(t, width)) for t in texts], dtype=object)
-
     sketches = stored(documents.select("doc_id", sketch(F.col("text"), width).alias("s")).select("doc_id", "s.*"),
                       "sketches")
     classes = stored(sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("class_id")),
@@ -311,30 +347,38 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         return pd.Series([s[3::4] + p + int(n).to_bytes(4, "little")
                           for s, p, n in zip(signatures, parity, sizes, strict=True)], dtype=object)
 
-    members = (sketches.join(classes.select("class_id"), F.col("doc_id") == F.col("class_id"), "left_semi")
-               .select(F.col("doc_id").alias("member"), "signature",
-                       packed("signature", "parity", "n_shingles").alias("sketch")))
-    found = "a long, b long, tree int, prefix binary, sketch binary"
-    compare = partial(neighbours, percent=percent)
-    near = stored(forest(members).mapInPandas(compare, found), "neighbours")
-    again = in_order(near.where("a = b").select("tree", "prefix", F.col("a").alias("member"), "sketch"))
-    pairs = stored(near.select("a", "b").union(again.mapInPandas(compare, found).where("a <> b").select("a", "b"))
-                   .distinct(), "candidates")
-    wanted = few_ids(pairs.select(F.explode(F.array("a", "b")).alias("id")), "candidate-ids")
-    sets = stored(documents.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("id"), "left_semi")
-                  .select("doc_id", shingles("text").alias("shingles")), "candidate-sets")
-    crowded = few_ids(pairs.where("a = b").select(F.col("a").alias("crowded_id")), "crowded-ids")
-    crowded_sets = sets.join(crowded, F.col("doc_id") == F.col("crowded_id"), "left_semi")
-    pairs = pairs.where("a <> b").union(rare_shingle_pairs(crowded_sets, percent)).distinct()
-    links = (pairs.join(sets.toDF("a_id", "a_set"), F.col("a") == F.col("a_id"))
-             .join(sets.toDF("b_id", "b_set"), F.col("b") == F.col("b_id"))
-             .where(similar_sets(F.col("a_set"), F.col("b_set"), percent)).select("a", "b"))
-    components = connected_components(links)
+    summary = packed("signature", "parity", "n_shingles").alias("sketch")
+    distinct_sets = classes.select("class_id")
+    members = (sketches.join(distinct_sets, F.col("doc_id") == F.col("class_id"), "left_semi")
+               .select(F.col("doc_id").alias("member"), "signature", summary))
+    near = stored(forest(members).mapInPandas(partial(neighbours, percent=percent),
+                                              "a long, b long, tree int, region binary"), "neighbours")
+    pairs = stored(near.where("a is not null").select("a", "b").distinct(), "candidates")
+    components = connected_components(confirmed(pairs, candidate_sets(pairs, documents, width), percent))
+
+    regions = few_ids(near.where("a is null").select(F.struct("tree", F.col("region").alias("prefix")).alias("open")),
+                      "open-regions")
+    inside = (sketches.where("n_shingles > 0").withColumn("t", F.explode(orders(REGION)))
+              .join(regions, F.col("t") == F.col("open"), "left_semi")
+              .join(distinct_sets, F.col("doc_id") == F.col("class_id"), "left_semi")
+              .join(components, F.col("doc_id") == F.col("node"), "left")
+              .select("t.tree", F.col("t.prefix").alias("region"), F.col("doc_id").alias("member"),
+                      F.coalesce("component", "doc_id").alias("component"), summary))
+    inside = stored(inside, "open-region-members")
     named = (classes.join(components, F.col("class_id") == F.col("node"), "left")
-             .select(F.col("digest").alias("class_digest"), F.coalesce("component", "class_id").alias("found")))
+             .select(F.col("digest").alias("class_digest"), F.coalesce("component", "class_id").alias("component")))
+    best = stored(within_regions(inside, partial(best_pairs, percent=percent),
+                                 "a long, b long, a_component long, b_component long"), "best-pairs")
+    sets = candidate_sets(best, documents, width)
+    joined = connected_components(confirmed(best, sets, percent).select("a_component", "b_component"))
+    # Who looks like anything in another component has a best pair; only those are compared in full.
+    rest = renamed(inside, joined).join(sets, F.col("member") == F.col("doc_id")).drop("doc_id")
+    named = renamed(named, joined)
+    named = renamed(named, connected_components(within_regions(rest, partial(true_links, percent=percent),
+                                                               "a_component long, b_component long")))
     return (sketches.select("doc_id", "n_shingles", "digest")
             .join(named, F.col("digest") == F.col("class_digest"), "left")
-            .select("doc_id", "n_shingles", F.coalesce("found", "doc_id").alias("component_id"))
+            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 

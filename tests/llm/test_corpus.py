@@ -202,6 +202,25 @@ def test_documents_edited_at_the_same_places_are_linked(spark):
     assert linked >= 0.99 * pairs, linked
 
 
+def edited_alike(pairs):
+    """Invented documents of one template, two at a time without the same words of it and alike by about 0.83."""
+    random = np.random.default_rng(7)
+    for pair in range(pairs):
+        places = random.choice(np.arange(0, 160, 4), 4, replace=False)
+        for k in range(2):
+            yield " ".join(f"e{pair}x{k}x{i}" if i in places else f"w{i}" for i in range(163))
+
+
+def test_no_partner_is_lost_in_a_large_region(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 500)
+    frame = spark.createDataFrame(list(enumerate(edited_alike(3000))), "doc_id long, text string")
+    found = by_id(near_duplicates.near_duplicates(frame, width=4))
+    sets = [set(near_duplicates.shingle_hashes(r.text, 4).tolist()) for r in frame.orderBy("doc_id").collect()]
+    lost = [i for i in range(0, len(sets), 2) if 100 * len(sets[i] & sets[i + 1]) >= 80 * len(sets[i] | sets[i + 1])
+            and found[i]["component_id"] != found[i + 1]["component_id"]]
+    assert not lost
+
+
 def test_links_of_a_dense_group_are_thinned(spark):
     pairs = [(a, b) for a in range(60) for b in range(a)] + [(100, 101), (101, 102), (102, 100), (59, 100)]
     links = spark.createDataFrame(pairs, "a long, b long").repartition(2)
