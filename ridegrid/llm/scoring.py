@@ -5,8 +5,8 @@ States are contexts of up to four symbols.  A state has an arc for each symbol t
 for any other symbol a failure arc leads to the next shorter context, at the cost of its backoff weight
 (Witten-Bell smoothing).  What a state inherits over failure arcs is filled in when the automaton is built, so
 that scoring is a single pass that carries a state and adds up log-probabilities.  Counts cover the whole
-corpus; the model keeps its most frequent contexts up to a fixed number, which bounds what is broadcast, and
-leaves the others to their failure arcs.
+corpus.  The automaton that all tasks hold has its most frequent contexts up to a fixed number; what follows any
+other context is looked up in the stored counts by a join, so scores are those of all contexts.
 
 Beside the model, texts get a unigram score with add-one smoothing over the words of the whole corpus.
 Counts of the most frequent words are sent to all tasks; the other words are joined with their counts.
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from ridegrid.llm.tables import read_table, stored
 
 SYMBOLS = 257
 END = 256
-#: Longest context, and the most contexts that a model keeps.
+#: Longest context, and the most contexts that every task holds; the others are looked up by a join.
 CONTEXT = 4
 MOST_CONTEXTS = 40_000
 #: Words whose counts every task holds; rarer words are looked up by a join.
@@ -53,11 +54,11 @@ def symbols(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return stream, ends
 
 
-def sequences(stream: np.ndarray) -> np.ndarray:
-    """Number of each symbol with its context before it; nothing reaches back across an end."""
-    codes, last, power = stream.copy(), None, 1
+def sequences(stream: np.ndarray, places: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """Number of each symbol, or of those at some places, with its context; nothing reaches back across an end."""
+    codes, last, power = stream[places].copy(), None, 1
     for back in range(1, CONTEXT + 1):
-        earlier = np.r_[np.full(min(back, len(stream)), END), stream[:-back]]
+        earlier = np.r_[np.full(min(back, len(stream)), END), stream[:-back]][places]
         last = earlier if last is None else np.where(last == END, END, earlier)
         power *= SYMBOLS
         codes += last * power
@@ -118,6 +119,9 @@ class BackoffAutomaton:
         following[:, END] = self.find(CONTEXT, np.array([start]))[0]
         self.weights = np.log10(table).astype(np.float32).ravel()
         self.following = following.ravel()
+        # Every symbol has one context of each length, so equal sums mean that no context is missing.
+        longest, none = (counts["n"][counts["length"] == length].sum() for length in (CONTEXT, 0))
+        self.cut_short = (lengths < CONTEXT) & (longest < none)
 
     def find(self, length: int, contexts: np.ndarray) -> np.ndarray:
         """States of contexts of one length; the empty context for those that are not kept."""
@@ -125,8 +129,23 @@ class BackoffAutomaton:
         places = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         return np.where(self.keys[places] == wanted, places, 0)
 
-    def scores(self, stream: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Log10 probability of each text of a symbol stream."""
+    def open_steps(self, codes: np.ndarray) -> pd.DataFrame:
+        """``code, base, length, context, symbol``: the contexts of ``sequences`` that are longer than those kept.
+
+        ``base`` is the symbol's probability after the longest context that is kept.
+        """
+        contexts, symbol = np.divmod(codes, SYMBOLS)
+        states, longest = np.zeros(len(codes), np.int64), np.zeros(len(codes), np.int64)
+        for length in range(1, CONTEXT + 1):
+            found = self.find(length, contexts % SYMBOLS ** length)
+            states, longest = np.where(found > 0, found, states), np.where(found > 0, length, longest)
+        base = 10.0 ** self.weights[states * SYMBOLS + symbol].astype(np.float64)
+        return pd.concat([pd.DataFrame({"code": codes, "base": base, "length": length,
+                                        "context": contexts % SYMBOLS ** length, "symbol": symbol})[longest < length]
+                          for length in range(1, CONTEXT + 1)])
+
+    def scores(self, stream: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Log10 probability of each text of a symbol stream, and its ``sequences`` whose context is not kept."""
         width = -(-len(stream) // STRIP)
         strips = np.full(width * STRIP, END)
         strips[:len(stream)] = stream
@@ -135,13 +154,34 @@ class BackoffAutomaton:
         states = np.zeros(width, np.int64)
         for step in range(-CONTEXT, 0):
             states = self.following[states * SYMBOLS + np.r_[END, strips[step, :-1]]].astype(np.int64)
-        found = np.empty((STRIP, width), np.float32)
+        found, short = np.empty((STRIP, width), np.float32), np.empty((STRIP, width), bool)
         for step in range(STRIP):
             arcs = states * SYMBOLS + strips[step]
-            found[step] = self.weights[arcs]
+            found[step], short[step] = self.weights[arcs], self.cut_short[states]
             states = self.following[arcs].astype(np.int64)
         flat = found.T.ravel()[:len(stream)].astype(np.float64)
-        return np.add.reduceat(flat, np.r_[0, ends[:-1]])
+        places = np.flatnonzero(short.T.ravel()[:len(stream)])
+        codes = sequences(stream, places) if len(places) else places
+        return np.add.reduceat(flat, np.r_[0, ends[:-1]]), np.split(codes, np.searchsorted(places, ends[:-1]))
+
+
+def gains(codes: DataFrame, counts: DataFrame, shared: Broadcast) -> DataFrame:
+    """``code, gain``: what the contexts that no task holds add to the log10 probability of a symbol."""
+
+    def steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield shared.value[0].open_steps(batch["code"].to_numpy(np.int64))
+
+    contexts = counts.groupBy(F.col("length").alias("of_length"), F.col("context").alias("of_context")).agg(
+        F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("symbol", "n"))).alias("arcs"))
+    seen = F.struct("length", F.coalesce(F.col("arcs")[F.col("symbol")], F.lit(0)).alias("n"),
+                    F.size("arcs").alias("symbols"), "total")
+    # From the shortest context to the longest, each leaves to the one before what it has not seen.
+    return (codes.mapInPandas(steps, "code long, base double, length int, context long, symbol long")
+            .join(contexts, (F.col("length") == F.col("of_length")) & (F.col("context") == F.col("of_context")))
+            .groupBy("code").agg(F.first("base").alias("base"), F.array_sort(F.collect_list(seen)).alias("seen"))
+            .select("code", (F.log10(F.aggregate("seen", F.col("base"), lambda p, s: (s["n"] + s["symbols"] * p)
+                                                 / (s["symbols"] + s["total"]))) - F.log10("base")).alias("gain")))
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -194,7 +234,8 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     counts = stored(word_counts(training), "word-counts")
     size, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    model = BackoffAutomaton(kept_contexts(stored(context_counts(training), "context-counts")))
+    followers = stored(context_counts(training), "context-counts")
+    model = BackoffAutomaton(kept_contexts(followers))
     shared = spark.sparkContext.broadcast((model, frequent(counts)))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -213,22 +254,28 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
                     rows.append((len(found) + 1, len(weights), sum(weights), rare))
                 out = pd.DataFrame(rows, columns=["n_tokens", "n_frequent", "frequent_score", "rare"])
                 out["doc_id"] = batch["doc_id"].to_numpy()[done:done + len(part)]
-                out["score"] = automaton.scores(*symbols(words))
+                out["held_score"], out["open"] = automaton.scores(*symbols(words))
                 done += len(part)
                 yield out
 
+    # Ids may repeat, so rows are told apart by a number of their own.
     scored = stored(documents.select("doc_id", "text").mapInPandas(
-        score, "doc_id long, n_tokens long, n_frequent long, frequent_score double, rare array<string>, score double"),
-        "text-scores")
-    rare = (scored.select("doc_id", F.explode("rare").alias("rare_word"))
-            .join(counts, F.col("rare_word") == F.col("word"))
-            .groupBy(F.col("doc_id").alias("of_doc"))
-            .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_score")))
-    joined = scored.drop("rare").join(rare, F.col("doc_id") == F.col("of_doc"), "left")
+        score, "doc_id long, n_tokens long, n_frequent long, frequent_score double, rare array<string>, "
+               "held_score double, open array<long>").withColumn("row", F.monotonically_increasing_id()), "text-scores")
+    rare = (scored.select("row", F.explode("rare").alias("rare_word")).join(counts, F.col("rare_word") == F.col("word"))
+            .select("row", F.lit(1).alias("n_rare"), F.log10(F.col("n") + 1).alias("rare_score"), F.lit(0.0).alias("gain")))
+    if model.cut_short.any():
+        codes = scored.select("row", F.explode("open").alias("open_code"))
+        gained = gains(codes.select(F.col("open_code").alias("code")).distinct(), followers, shared)
+        rare = rare.union(codes.join(gained, F.col("open_code") == F.col("code"))
+                          .select("row", F.lit(0), F.lit(0.0), "gain"))
+    looked_up = rare.groupBy(F.col("row").alias("of_row")).agg(*(F.sum(c).alias(c) for c in ("n_rare", "rare_score", "gain")))
+    joined = scored.join(looked_up, F.col("row") == F.col("of_row"), "left")
     base = (F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0))
             - F.col("n_tokens") * F.lit(float(np.log10(total + size + 1))))
     return joined.select("doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-                         F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+                         F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
+                         (F.col("held_score") + F.coalesce("gain", F.lit(0.0))).alias("score"))
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -303,6 +303,32 @@ def test_scores_against_plain_counts(documents):
     assert found[5]["score"] / found[5]["n_tokens"] > found[10]["score"] / found[10]["n_tokens"]
 
 
+def test_scores_use_every_context_however_few_the_tasks_hold(documents, monkeypatch):
+    training = documents.where("doc_id < 9")
+    counts = {(r.length, r.context, r.symbol): r.n for r in scoring.context_counts(training).collect()}
+    after = {}
+    for (length, context, _), n in counts.items():
+        seen, total = after.get((length, context), (0, 0))
+        after[length, context] = seen + 1, total + n
+
+    def probability(code):
+        context, symbol = divmod(code, scoring.SYMBOLS)
+        p = 1 / scoring.SYMBOLS
+        for length in range(scoring.CONTEXT + 1):
+            key = length, context % scoring.SYMBOLS ** length
+            if key in after:
+                seen, total = after[key]
+                p = (counts.get((*key, symbol), 0) + seen * p) / (seen + total)
+        return p
+
+    want = {r["doc_id"]: sum(math.log10(probability(c)) for c in scoring.sequences(
+        scoring.symbols([scoring.text_words(r["text"])])[0]).tolist()) for r in documents.collect()}
+    for most in (scoring.MOST_CONTEXTS, 300, 0):
+        monkeypatch.setattr(scoring, "MOST_CONTEXTS", most)
+        found = by_id(scoring.score_texts(documents, training))
+        assert {i: r["score"] for i, r in found.items()} == pytest.approx(want, rel=1e-5), most
+
+
 def test_automaton_is_a_distribution_in_every_state(documents):
     model = scoring.BackoffAutomaton(scoring.kept_contexts(scoring.context_counts(documents)))
     assert np.allclose((10.0 ** model.weights.reshape(-1, scoring.SYMBOLS)).sum(1), 1, atol=1e-4)
